@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import pytest
-from helpers import duckdb_rows, spark_rows
+from helpers import duckdb_rows, same_rows, spark_rows
 
 from wattlake.operators import energy
 from wattlake.plans import energy as energy_jobs
@@ -69,7 +69,8 @@ def test_filter_measurement(edge):
     ],
 )
 def test_matches_reference_sql(spark, sf_mid, job, sql, digits):
-    assert spark_rows(job(spark, sf_mid), digits) == duckdb_rows(sql, sf_mid, ["shard_readings"], digits)
+    del digits
+    assert same_rows(spark_rows(job(spark, sf_mid)), duckdb_rows(sql, sf_mid, ["shard_readings"]))
 
 
 def test_reports_are_sorted_and_round_trip(spark, sf_mid, tmp_out):
@@ -78,6 +79,6 @@ def test_reports_are_sorted_and_round_trip(spark, sf_mid, tmp_out):
     rows = got.collect()
     keys = [tuple(-1 if v is None else v for v in (r.house_id, r.household_id, r.plug_id)) for r in rows]
     assert keys == sorted(keys)
-    assert spark_rows(got) == duckdb_rows(energy_jobs.AVERAGE_LOAD_PER_PLUG_SQL, sf_mid, ["shard_readings"])
+    assert same_rows(spark_rows(got), duckdb_rows(energy_jobs.AVERAGE_LOAD_PER_PLUG_SQL, sf_mid, ["shard_readings"]))
     with open(next(p for p in __import__("glob").glob(f"{out}/part-*.csv") if True)) as fh:
         assert fh.readline().strip() == "house_id,household_id,plug_id,average_load"
