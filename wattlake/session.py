@@ -55,3 +55,13 @@ def shuffle_partitions(spark: SparkSession, partitions: int | None) -> Iterator[
 
 def default_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Round-robin a frame with fewer input partitions than the cluster has cores.
+
+    Used in front of Python helpers: a small input read as one split would run on
+    one core.  Large inputs already have many splits and pass through unchanged.
+    """
+    want = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(want) if df.rdd.getNumPartitions() < want else df
