@@ -106,3 +106,94 @@ FROM shard_readings
 
 AVERAGE_LOAD_REPORT_SQL = AVERAGE_LOAD_PER_PLUG_SQL + " ORDER BY house_id NULLS FIRST, household_id NULLS FIRST, plug_id NULLS FIRST"
 TOTAL_WORK_REPORT_SQL = TOTAL_WORK_PER_HOUSE_SQL + " ORDER BY house_id NULLS FIRST"
+
+
+CONFIGS = "experiment_configs"
+
+
+def _configs(spark: SparkSession, tables_dir: str) -> list:
+    """The partition settings (a small configuration table) in name order."""
+    return read_table(spark, tables_dir, CONFIGS).orderBy("name").collect()
+
+
+def _run_analyses(spark: SparkSession, readings: DataFrame, m: int | None, r: int | None):
+    """Both analyses under M input and R shuffle partitions, every column computed.
+
+    Returns (seconds, load rows, work rows).  The row counts are observed on the
+    written frames, so each analysis runs once.
+    """
+    import time
+
+    from pyspark.sql import functions as F
+    from pyspark.sql.observation import Observation
+
+    from wattlake.operators.layout import with_parallelism
+    from wattlake.session import shuffle_partitions
+
+    load_seen, work_seen = Observation("load"), Observation("work")
+    with shuffle_partitions(spark, r):
+        start = time.perf_counter()
+        source = with_parallelism(readings, m)
+        energy.average_load_per_plug(source).observe(load_seen, F.count(F.lit(1)).alias("n")).write.format(
+            "noop"
+        ).mode("overwrite").save()
+        energy.total_work_per_house(source).observe(work_seen, F.count(F.lit(1)).alias("n")).write.format(
+            "noop"
+        ).mode("overwrite").save()
+        seconds = time.perf_counter() - start
+    return seconds, int(load_seen.get["n"]), int(work_seen.get["n"])
+
+
+def with_parallelism(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Average load per plug under every standard partition setting.
+
+    Each setting's result is computed with M input partitions and R shuffle
+    partitions and written to `<out>/experiment=<name>`; the session's shuffle
+    setting is restored after each.  The answer is the same for every setting.
+    """
+    from wattlake.operators.layout import with_parallelism as repartitioned
+    from wattlake.session import shuffle_partitions
+
+    out = out_dir or work_dir(spark, "with_parallelism")
+    readings = _readings(spark, tables_dir)
+    for cfg in _configs(spark, tables_dir):
+        with shuffle_partitions(spark, cfg["R"]):
+            energy.average_load_per_plug(repartitioned(readings, cfg["M"])).write.mode("overwrite").parquet(
+                f"{out}/experiment={cfg['name']}"
+            )
+    schema = T.StructType(AVERAGE_LOAD_SCHEMA.fields + [T.StructField("experiment", T.StringType())])
+    result = spark.read.schema(schema).parquet(out)
+    return result.select("experiment", *PLUG_KEY, "average_load")
+
+
+def partition_sweep(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The experiment job: time both analyses `iterations` times per setting.
+
+    One run record per setting and iteration; a failing iteration is recorded with
+    its error instead of stopping the sweep.  The records, nested per experiment,
+    are written as result documents below `<out>/documents`.
+    """
+    from wattlake.operators.runs import run_documents
+    from wattlake.schema import RUN_SCHEMA
+    from wattlake.sources.documents import write_run_documents
+
+    out = out_dir or work_dir(spark, "partition_sweep")
+    readings = _readings(spark, tables_dir)
+    records = []
+    for cfg in _configs(spark, tables_dir):
+        for iteration in range(1, int(cfg["iterations"]) + 1):
+            try:
+                seconds, load_rows, work_rows = _run_analyses(spark, readings, cfg["M"], cfg["R"])
+                records.append((cfg["name"], iteration, seconds, load_rows, work_rows, cfg["M"], cfg["R"], True, None))
+            except Exception as exc:  # the sweep records a failed run and goes on
+                records.append((cfg["name"], iteration, None, None, None, None, None, False, str(exc)))
+    runs_df = spark.createDataFrame(records, RUN_SCHEMA)
+    write_run_documents(run_documents(runs_df), f"{out}/documents")
+    return runs_df
+
+
+WITH_PARALLELISM_SQL = """
+SELECT c.name AS experiment, a.* FROM experiment_configs c,
+  (SELECT house_id, household_id, plug_id, sum(value) / count(value) AS average_load
+   FROM shard_readings WHERE property = 1 GROUP BY house_id, household_id, plug_id) a
+"""
