@@ -1,0 +1,42 @@
+"""The deployed benchmark's sample tables and its two analyses on them."""
+
+from __future__ import annotations
+
+import pytest
+
+from wattlake.operators import energy, samples
+
+# Mean load per (household, plug) on the mixed sample; every load row is in house 2.
+MIXED_MEANS = {
+    (1, 1): 353.030303, (1, 2): 306.969697, (1, 3): 366.969697, (1, 4): 330.0, (1, 5): 390.0,
+    (2, 1): 346.969697, (2, 2): 310.0, (2, 3): 370.0, (2, 4): 333.030303, (2, 5): 393.030303,
+    (3, 1): 350.0, (3, 2): 313.030303, (3, 3): 373.030303, (3, 4): 326.969697, (3, 5): 386.969697,
+}
+
+
+def test_mixed_sample_average_load(spark):
+    rows = energy.average_load_per_plug(samples.sample_readings(spark)).collect()
+    assert len(rows) == 15 and {r.house_id for r in rows} == {2}
+    for r in rows:
+        assert r.average_load == pytest.approx(MIXED_MEANS[(r.household_id, r.plug_id)], abs=1e-6)
+
+
+def test_running_total_equals_closed_form(spark):
+    inc = samples.sample_work_increments(spark)
+    summed = {r.id: r.value for r in samples.running_total(inc, "value", ["id"]).collect()}
+    closed = {r.id: r.value for r in samples.sample_work_readings(spark).collect()}
+    assert len(summed) == 500 and summed.keys() == closed.keys()
+    assert summed[0] == pytest.approx(0.1) and summed[998] == pytest.approx(150.0)
+    assert all(summed[i] == pytest.approx(closed[i], abs=1e-9) for i in summed)
+
+
+def test_work_sample_total(spark):
+    rows = energy.total_work_per_house(samples.sample_work_readings(spark)).collect()
+    assert [(r.house_id, round(r.total_work, 6)) for r in rows] == [(1, 2215.5)]
+    assert energy.latest_work_per_plug(samples.sample_work_readings(spark)).count() == 15
+
+
+def test_keyed_running_total_restarts_per_key(spark):
+    df = spark.createDataFrame([(1, 1, 1.0), (1, 2, 2.0), (2, 1, 5.0), (2, 3, 1.0)], "k int, t int, value double")
+    got = sorted((r.k, r.t, r.value) for r in samples.running_total(df, "value", ["t"], ["k"]).collect())
+    assert got == [(1, 1, 1.0), (1, 2, 3.0), (2, 1, 5.0), (2, 3, 6.0)]

@@ -1,0 +1,84 @@
+"""The deployed benchmark's built sample readings and its running work counter.
+
+Both samples use id = i, timestamp = 1609459200 + i, plug_id = i mod 5 + 1,
+household_id = i mod 3 + 1 and house_id = i mod 2 + 1, built with `spark.range`
+so that the rows are generated in parallel on the executors.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from wattlake.schema import READING_FIELDS
+
+# First timestamp of the samples: 2021-01-01 00:00:00 UTC.
+SAMPLE_EPOCH = 1609459200
+
+
+def _keys(i: Column) -> list[Column]:
+    return [
+        i.cast("long").alias("id"),
+        (F.lit(SAMPLE_EPOCH) + i).cast("long").alias("timestamp"),
+    ]
+
+
+def _plug(i: Column) -> list[Column]:
+    return [
+        (F.pmod(i, F.lit(5)) + 1).cast("long").alias("plug_id"),
+        (F.pmod(i, F.lit(3)) + 1).cast("long").alias("household_id"),
+        (F.pmod(i, F.lit(2)) + 1).cast("long").alias("house_id"),
+    ]
+
+
+def sample_readings(spark: SparkSession, n: int = 1000) -> DataFrame:
+    """n mixed readings: value 100 + 10 * (i mod 50), property i mod 2 (odd i are loads)."""
+    i = F.col("id")
+    return spark.range(n).select(
+        *_keys(i),
+        (F.lit(100.0) + F.lit(10.0) * F.pmod(i, F.lit(50))).alias("value"),
+        F.pmod(i, F.lit(2)).cast("int").alias("property"),
+        *_plug(i),
+    )
+
+
+def work_increment(i: Column) -> Column:
+    """The sample's work increment of row i: 0.1 + 0.05 * (i mod 10)."""
+    return F.lit(0.1) + F.lit(0.05) * F.pmod(i, F.lit(10))
+
+
+def running_total(df: DataFrame, value: str, order: list[str], keys: list[str] | None = None) -> DataFrame:
+    """Replace `value` by its running sum in `order`, per `keys` (or over all rows).
+
+    Per-key running sums shard by key; without keys the whole frame is one ordered
+    window, which is only meant for small inputs such as the benchmark sample.
+    """
+    w = (Window.partitionBy(*keys) if keys else Window.partitionBy()).orderBy(*order)
+    frame = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return df.withColumn(value, F.sum(value).over(frame))
+
+
+def closed_form_counter(i: Column) -> Column:
+    """The running sum of the increments up to even i, without a window.
+
+    With k = (i mod 10) div 2: 1.5 * (i div 10) + 0.05 * (k + 1) * (k + 2).
+    """
+    k = F.floor(F.pmod(i, F.lit(10)) / 2)
+    return F.lit(1.5) * F.floor(i / 10) + F.lit(0.05) * (k + 1) * (k + 2)
+
+
+def sample_work_readings(spark: SparkSession, n: int = 1000) -> DataFrame:
+    """Work readings for even i below n whose value is the rising cumulative counter."""
+    i = F.col("id")
+    return spark.range(0, n, 2).select(
+        *_keys(i),
+        closed_form_counter(i).alias("value"),
+        F.lit(0).cast("int").alias("property"),
+        *_plug(i),
+    ).select(*READING_FIELDS)
+
+
+def sample_work_increments(spark: SparkSession, n: int = 1000) -> DataFrame:
+    """(id, value) increments for even i below n, before accumulation."""
+    i = F.col("id")
+    return spark.range(0, n, 2).select(i.alias("id"), work_increment(i).alias("value"))
