@@ -100,3 +100,15 @@ def test_matches_reference_sql(spark, data_root, scale, name):
     got = spark_rows(getattr(jobs, name)(spark, tables))
     want = duckdb_rows(getattr(jobs, name.upper() + "_SQL"), tables, ["meter_csv_lines"])
     assert same_rows(got, want)
+
+
+def test_csv_files_on_disk_become_numbered_lines(spark, tmp_out):
+    from wattlake.sources.csv_files import read_csv_lines
+
+    os.makedirs(f"{tmp_out}/files")
+    for name, ls in FILES.items():
+        with open(f"{tmp_out}/files/{name}", "w", encoding="utf-8") as fh:
+            fh.write("\n".join(ls) + "\n")
+    got = sorted((r.file_name, r.line_no, r.line) for r in read_csv_lines(spark, f"{tmp_out}/files").collect())
+    want = sorted((name, i, line) for name, ls in FILES.items() for i, line in enumerate(ls))
+    assert got == want

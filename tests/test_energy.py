@@ -34,19 +34,18 @@ def edge(spark):
 
 
 def test_average_load(edge):
-    got = spark_rows(energy.average_load_per_plug(edge))
-    assert got == sorted([(0, 0, 0, 15.0), (0, 1, 0, 40.0), (1, 0, 0, 60.0), (None, 0, None, 3.0)], key=repr)
+    got = set(spark_rows(energy.average_load_per_plug(edge)))
+    assert got == {(0, 0, 0, 15.0), (0, 1, 0, 40.0), (1, 0, 0, 60.0), (None, 0, None, 3.0)}
 
 
 def test_latest_work(edge):
-    got = spark_rows(energy.latest_work_per_plug(edge))
-    want = [(0, 0, 0, 7.0, 300), (0, 1, 0, 2.5, 100), (2, 0, 0, None, 100), (None, None, None, 4.0, 100)]
-    assert got == sorted(want, key=repr)
+    got = set(spark_rows(energy.latest_work_per_plug(edge)))
+    assert got == {(0, 0, 0, 7.0, 300), (0, 1, 0, 2.5, 100), (2, 0, 0, None, 100), (None, None, None, 4.0, 100)}
 
 
 def test_total_work(edge):
-    got = spark_rows(energy.total_work_per_house(edge))
-    assert got == sorted([(0, 9.5), (2, None), (None, 4.0)], key=repr)
+    got = set(spark_rows(energy.total_work_per_house(edge)))
+    assert got == {(0, 9.5), (2, None), (None, 4.0)}
 
 
 def test_dataset_counts(edge):

@@ -92,23 +92,32 @@ def first_per_key(df: DataFrame, key_cols: list[str], order_cols: list[str]) ->
     )
 
 
+# Shard numbers a duplicate report can name: bit positions of one BIGINT mask.
+MAX_MASK_SHARD = 62
+
+
 def cross_shard_duplicates(store: DataFrame) -> DataFrame:
     """Ids stored in more than one row: copies, the shards holding them, same content.
 
-    `same_content` compares the six content fields null-safely: the smallest and
-    the largest content struct of an id are equal exactly when all copies agree.
+    Everything is a fixed-width hash aggregate.  The shards form a bit mask, and
+    `same_content` holds when every content field is either null in all copies or
+    non-null in all copies with equal minimum and maximum.
     """
-    content = F.struct(*[F.col(c) for c in READING_FIELDS if c != "id"])
-    return (
-        store.groupBy("id")
-        .agg(
-            F.count(F.lit(1)).alias("copies"),
-            F.sort_array(F.collect_set("shard")).alias("shards"),
-            F.min(content).alias("_lo"),
-            F.max(content).alias("_hi"),
-        )
-        .where(F.col("copies") > 1)
-        .select("id", "copies", "shards", F.col("_lo").eqNullSafe(F.col("_hi")).alias("same_content"))
+    content = [c for c in READING_FIELDS if c != "id"]
+    shard = F.col("shard")
+    bit = F.when(shard.between(0, MAX_MASK_SHARD), F.expr("shiftleft(CAST(1 AS BIGINT), shard)"))
+    aggs = [F.count(F.lit(1)).alias("copies"), F.bit_or(bit).alias("_mask")]
+    for c in content:
+        aggs += [F.min(c).alias(f"_lo_{c}"), F.max(c).alias(f"_hi_{c}"), F.count(c).alias(f"_n_{c}")]
+    per_id = store.groupBy("id").agg(*aggs).where(F.col("copies") > 1)
+    agree = [
+        (F.col(f"_n_{c}") == 0)
+        | ((F.col(f"_n_{c}") == F.col("copies")) & F.col(f"_lo_{c}").eqNullSafe(F.col(f"_hi_{c}")))
+        for c in content
+    ]
+    shards = F.expr(f"filter(sequence(0, {MAX_MASK_SHARD}), i -> ((_mask >> i) & 1) = 1)")
+    return per_id.select(
+        "id", "copies", shards.alias("shards"), reduce(lambda a, b: a & b, agree).alias("same_content")
     )
 
 
