@@ -58,17 +58,16 @@ def test_filter_measurement(edge):
 
 
 @pytest.mark.parametrize(
-    "job,sql,digits",
+    "job,sql",
     [
-        (energy_jobs.average_load_per_plug, energy_jobs.AVERAGE_LOAD_PER_PLUG_SQL, 6),
-        (energy_jobs.latest_work_per_plug, energy_jobs.LATEST_WORK_PER_PLUG_SQL, 6),
-        (energy_jobs.total_work_per_house, energy_jobs.TOTAL_WORK_PER_HOUSE_SQL, 4),
-        (energy_jobs.dataset_counts, energy_jobs.DATASET_COUNTS_SQL, 6),
-        (energy_jobs.filter_measurement, energy_jobs.FILTER_MEASUREMENT_SQL, 6),
+        (energy_jobs.average_load_per_plug, energy_jobs.AVERAGE_LOAD_PER_PLUG_SQL),
+        (energy_jobs.latest_work_per_plug, energy_jobs.LATEST_WORK_PER_PLUG_SQL),
+        (energy_jobs.total_work_per_house, energy_jobs.TOTAL_WORK_PER_HOUSE_SQL),
+        (energy_jobs.dataset_counts, energy_jobs.DATASET_COUNTS_SQL),
+        (energy_jobs.filter_measurement, energy_jobs.FILTER_MEASUREMENT_SQL),
     ],
 )
-def test_matches_reference_sql(spark, sf_mid, job, sql, digits):
-    del digits
+def test_matches_reference_sql(spark, sf_mid, job, sql):
     assert same_rows(spark_rows(job(spark, sf_mid)), duckdb_rows(sql, sf_mid, ["shard_readings"]))
 
 
@@ -79,5 +78,8 @@ def test_reports_are_sorted_and_round_trip(spark, sf_mid, tmp_out):
     keys = [tuple(-1 if v is None else v for v in (r.house_id, r.household_id, r.plug_id)) for r in rows]
     assert keys == sorted(keys)
     assert same_rows(spark_rows(got), duckdb_rows(energy_jobs.AVERAGE_LOAD_PER_PLUG_SQL, sf_mid, ["shard_readings"]))
-    with open(next(p for p in __import__("glob").glob(f"{out}/part-*.csv") if True)) as fh:
-        assert fh.readline().strip() == "house_id,household_id,plug_id,average_load"
+    import glob
+
+    for path in glob.glob(f"{out}/part-*.csv"):
+        with open(path, encoding="utf-8") as fh:
+            assert fh.readline().strip() == "house_id,household_id,plug_id,average_load"

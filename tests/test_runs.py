@@ -61,13 +61,13 @@ def test_run_documents(timing_runs):
 
 
 def test_write_and_read_documents(spark, timing_runs, tmp_out):
-    from wattlake.sources.documents import read_run_documents, write_run_documents
+    from wattlake.sources.documents import read_combined_documents, read_run_documents, write_run_documents
 
     docs = runs.run_documents(timing_runs)
     write_run_documents(docs, f"{tmp_out}/docs")
     write_run_documents(docs, f"{tmp_out}/docs")
-    back = read_run_documents(spark, f"{tmp_out}/docs")
-    assert back.select(*docs.columns).exceptAll(docs).count() == 0 and back.count() == 2
+    for back in (read_run_documents(spark, f"{tmp_out}/docs"), read_combined_documents(spark, f"{tmp_out}/docs")):
+        assert back.select(*docs.columns).exceptAll(docs).count() == 0 and back.count() == 2
 
 
 def test_approx_percentiles_within_rank_error(spark):

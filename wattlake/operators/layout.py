@@ -12,7 +12,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wattlake.functions.hashing import md5_shard
+from wattlake.functions.hashing import md5_shard, random_shard
 from wattlake.operators.ranking import rank_within
 from wattlake.schema import NUM_SHARDS, READING_FIELDS
 
@@ -28,6 +28,16 @@ def place_by_hash(readings: DataFrame, shards: int = NUM_SHARDS) -> DataFrame:
     return readings.select(*cols, md5_shard("id", shards).alias("shard"))
 
 
+def place_randomly(readings: DataFrame, shards: int = NUM_SHARDS, seed: int | None = None) -> DataFrame:
+    """Readings with a uniformly random `shard`, as the original store placed them.
+
+    With random placement an id is unique only within its shard; see
+    `cross_shard_duplicates` and `reshard_by_hash`.
+    """
+    cols = [c for c in readings.columns if c != "shard"]
+    return readings.select(*cols, random_shard(shards, seed).alias("shard"))
+
+
 def union_shards(shard_frames: list[DataFrame]) -> DataFrame:
     """All rows of the per-shard relations, matched by column name, duplicates kept."""
     return reduce(lambda a, b: a.unionByName(b), shard_frames)

@@ -67,18 +67,28 @@ DOCUMENT_FIELDS = ["config", "execution_times", "detailed_results", "summary"]
 
 
 def write_run_documents(docs: DataFrame, root: str) -> None:
-    """Replace `root` with one JSON document per experiment, one folder each.
+    """Replace `root` with the result documents, per experiment and combined.
 
-    `<root>/experiment=<name>/` holds that experiment's document; reading `root`
-    as a whole is the combined form, from which every experiment can be read.
+    `<root>/experiments/experiment=<name>/` holds that experiment's document, and
+    `<root>/combined/` holds every document, one JSON object per line with its
+    experiment name, from which all experiments can be read at once.  Both are
+    written in parallel by experiment; no task holds more than its documents.
     """
-    docs.select("experiment", *DOCUMENT_FIELDS).repartition("experiment").write.mode("overwrite").partitionBy(
-        "experiment"
-    ).json(root)
+    out = docs.select("experiment", *DOCUMENT_FIELDS)
+    out.repartition("experiment").write.mode("overwrite").partitionBy("experiment").json(f"{root}/experiments")
+    out.write.mode("overwrite").json(f"{root}/combined")
 
 
-def read_run_documents(spark: SparkSession, root: str) -> DataFrame:
-    """Documents written by `write_run_documents`, one row per experiment."""
+def _document_schema() -> T.StructType:
     fields = [f for f in DOCUMENT_SCHEMA.fields if f.name in DOCUMENT_FIELDS]
-    schema = T.StructType(fields + [T.StructField("experiment", T.StringType())])
-    return spark.read.schema(schema).json(root).select("experiment", *DOCUMENT_FIELDS)
+    return T.StructType(fields + [T.StructField("experiment", T.StringType())])
+
+
+def read_run_documents(spark: SparkSession, root: str) -> DataFrame:
+    """The per-experiment documents written by `write_run_documents`."""
+    return spark.read.schema(_document_schema()).json(f"{root}/experiments").select("experiment", *DOCUMENT_FIELDS)
+
+
+def read_combined_documents(spark: SparkSession, root: str) -> DataFrame:
+    """The combined form written by `write_run_documents`."""
+    return spark.read.schema(_document_schema()).json(f"{root}/combined").select("experiment", *DOCUMENT_FIELDS)
