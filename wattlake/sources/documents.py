@@ -59,7 +59,7 @@ def document_timings(docs: DataFrame, setting_first: str = "config") -> DataFram
 
 def read_document_files(spark: SparkSession, root: str) -> DataFrame:
     """(file_name, body) of every JSON file below `root`, one row per file."""
-    files = spark.read.option("wholetext", True).option("recursiveFileLookup", True).text(root)
+    files = spark.read.text(root, wholetext=True, recursiveFileLookup=True, pathGlobFilter="*.json")
     return files.select(F.col("_metadata.file_path").alias("file_name"), F.col("value").alias("body"))
 
 
