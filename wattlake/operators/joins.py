@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 # Largest small side, in rows, that is broadcast to every task.  Per-group tables
 # carry a key and a handful of numbers, well under 100 bytes a row.
-BROADCAST_ROWS = 1_000_000
+BROADCAST_ROWS = 500_000
 
 
 def lookup_join(big: DataFrame, small: DataFrame, on: list[str], how: str = "inner") -> DataFrame:

@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 from wattlake.session import checkpoint_root, default_partitions
 
 # Largest per-(task, group) table that is broadcast to every task.
-BROADCAST_ROWS = 2_000_000
+BROADCAST_ROWS = 500_000
 
 
 def _null_safe_on(left: str, right: str, cols: list[str]) -> Column:
