@@ -30,6 +30,7 @@ CASES = [
     ("property 2", valid(5, property=2), "stored"),
     ("largest id", valid(4294967295), "stored"),
     ("boolean property", valid(6, property=True), "stored"),
+    ("quoted true", valid(16, property="true"), "invalid"),
     ("fraction", valid(7, household_id=3.7), "stored"),
     ("missing two", '{"id": 8, "timestamp": 1, "property": 1, "plug_id": 0, "household_id": 0}', "missing_field"),
     ("wrong case", '{"id": 9, "timestamp": 1, "Value": 1, "property": 1, "plug_id": 0, "household_id": 0, "house_id": 0}', "missing_field"),
@@ -50,6 +51,9 @@ CASES = [
 ]
 
 
+AT = {label: i for i, (label, _, _) in enumerate(CASES)}
+
+
 @pytest.fixture()
 def topic(spark):
     rows = [(0, i, 1, T0 + dt.timedelta(seconds=i), p) for i, (_, p, _) in enumerate(CASES)]
@@ -57,18 +61,19 @@ def topic(spark):
 
 
 def test_decode_one_keeps_numbers_as_written():
-    malformed, missing, *fields = decode_one('{"id": 3.70, "value": NaN, "plug_id": "7", "property": true}')
+    malformed, missing, *fields, booleans = decode_one('{"id": 3.70, "value": NaN, "plug_id": "7", "property": true}')
     assert not malformed
     assert missing == ["timestamp", "household_id", "house_id"]
     assert fields[0] == "3.70" and fields[2] == "NaN" and fields[3] == "true" and fields[4] == "7"
+    assert booleans == ["property"]
 
 
 def test_outcomes_follow_the_checks_in_order(topic):
     got = {r.topic_offset: (r.status, r.reason) for r in messages.ingest_outcomes(topic, materialize=False).collect()}
     for i, (label, _, status) in enumerate(CASES):
         assert got[i][0] == status, label
-    assert got[8][1] == "Missing field: value"
-    assert got[9][1] == "Missing field: value"
+    assert got[AT["missing two"]][1] == "Missing field: value"
+    assert got[AT["wrong case"]][1] == "Missing field: value"
 
 
 def test_accepted_fields_are_coerced(topic):
@@ -79,12 +84,15 @@ def test_accepted_fields_are_coerced(topic):
 
 
 def test_validate_required_and_domain(topic):
-    decoded = messages.decode_messages(topic)
+    decoded = messages.decode_messages(topic, booleans=True)
     required = {r.topic_offset: r.missing_field for r in messages.validate_required(decoded).collect()}
-    assert required[8] == "value" and required[0] is None and 17 not in required
+    assert required[AT["missing two"]] == "value" and required[AT["plain"]] is None
+    assert AT["broken"] not in required
     domain = {r.topic_offset: r.valid for r in messages.validate_domain(decoded).collect()}
-    assert domain[0] and domain[4] and not domain[10] and not domain[11] and not domain[13] and not domain[14]
-    assert 8 not in domain
+    assert domain[AT["plain"]] and domain[AT["numeric string"]] and domain[AT["boolean property"]]
+    for label in ["null id", "negative house", "text value", "nan value", "quoted true", "property too large"]:
+        assert not domain[AT[label]], label
+    assert AT["missing two"] not in domain
 
 
 def test_reconciliation_adds_up(topic):

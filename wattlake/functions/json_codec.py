@@ -24,6 +24,7 @@ from wattlake.schema import READING_FIELDS
 DECODED_TYPE = T.StructType(
     [T.StructField("malformed", T.BooleanType()), T.StructField("missing", T.ArrayType(T.StringType()))]
     + [T.StructField(f, T.StringType()) for f in READING_FIELDS]
+    + [T.StructField("booleans", T.ArrayType(T.StringType()))]
 )
 
 
@@ -43,13 +44,13 @@ def _field_text(v):
     return json.dumps(v, ensure_ascii=False, separators=(",", ":"))
 
 
-_MALFORMED = (True, None) + (None,) * len(READING_FIELDS)
+_MALFORMED = (True, None) + (None,) * len(READING_FIELDS) + (None,)
 # One decoder for all payloads: numbers and NaN/Infinity tokens stay as written.
 _DECODER = json.JSONDecoder(parse_float=str, parse_int=str, parse_constant=str)
 
 
 def decode_one(payload):
-    """(malformed, missing keys, seven field texts) of one payload."""
+    """(malformed, missing keys, seven field texts, keys holding JSON booleans)."""
     if payload is None:
         return _MALFORMED
     try:
@@ -59,11 +60,12 @@ def decode_one(payload):
     if not isinstance(obj, dict):
         return _MALFORMED
     missing = [k for k in READING_FIELDS if k not in obj]
-    return (False, missing) + tuple(_field_text(obj.get(k)) for k in READING_FIELDS)
+    booleans = [k for k in READING_FIELDS if isinstance(obj.get(k), bool)]
+    return (False, missing) + tuple(_field_text(obj.get(k)) for k in READING_FIELDS) + (booleans,)
 
 
 @pandas_udf(DECODED_TYPE)
 def decode_payload(payloads: pd.Series) -> pd.DataFrame:
     """Arrow-batched payload decoder; see `decode_one`."""
     rows = [decode_one(p) for p in payloads]
-    return pd.DataFrame(rows, columns=["malformed", "missing", *READING_FIELDS])
+    return pd.DataFrame(rows, columns=["malformed", "missing", *READING_FIELDS, "booleans"])

@@ -47,15 +47,20 @@ STATUSES = ["stored", "missing_field", "invalid", "duplicate", "malformed"]
 REJECTED = ["missing_field", "invalid", "duplicate", "malformed"]
 
 
-def decode_messages(messages: DataFrame, keep: list[str] | None = None) -> DataFrame:
-    """Message position, `malformed`, `missing` keys and the seven fields as text."""
+def decode_messages(messages: DataFrame, keep: list[str] | None = None, booleans: bool = False) -> DataFrame:
+    """Message position, `malformed`, `missing` keys and the seven fields as text.
+
+    With `booleans`, also the list of fields whose JSON value is true or false.
+    """
     keep = keep if keep is not None else MESSAGE_KEY
     d = F.col("_d")
+    extra = [d["booleans"].alias("booleans")] if booleans else []
     return spread(messages).select(*keep, decode_payload(F.col("payload")).alias("_d")).select(
         *keep,
         d["malformed"].alias("malformed"),
         d["missing"].alias("missing"),
         *[d[f].alias(f) for f in READING_FIELDS],
+        *extra,
     )
 
 
@@ -75,8 +80,10 @@ def validate_required(decoded: DataFrame) -> DataFrame:
 
 
 def _as_number_text(field: str) -> Column:
+    """The field as number text: JSON booleans become 1 and 0, strings are trimmed."""
     t = F.trim(F.col(field))
-    return F.when(t == "true", F.lit("1")).when(t == "false", F.lit("0")).otherwise(t)
+    is_bool = F.coalesce(F.array_contains(F.col("booleans"), F.lit(field)), F.lit(False))
+    return F.when(is_bool & (t == "true"), F.lit("1")).when(is_bool & (t == "false"), F.lit("0")).otherwise(t)
 
 
 def _with_numbers(decoded: DataFrame) -> DataFrame:
@@ -121,7 +128,13 @@ def _domain_reason() -> Column:
 
 
 def validate_domain(decoded: DataFrame) -> DataFrame:
-    """(position, valid, reason) for well-formed messages with all seven keys."""
+    """(position, valid, reason) for well-formed messages with all seven keys.
+
+    `decoded` should carry `booleans` (see `decode_messages`); without it, no field
+    counts as a JSON boolean.
+    """
+    if "booleans" not in decoded.columns:
+        decoded = decoded.withColumn("booleans", F.array().cast("array<string>"))
     complete = decoded.where(~F.col("malformed") & (F.size("missing") == 0))
     checked = _with_numbers(complete).select(*MESSAGE_KEY, _domain_reason().alias("reason"))
     return checked.select(*MESSAGE_KEY, F.col("reason").isNull().alias("valid"), "reason")
@@ -134,7 +147,7 @@ def classify(messages: DataFrame) -> DataFrame:
     `check` is one of malformed, missing_field, invalid or candidate.
     """
     cols = messages.columns
-    decoded = _with_numbers(decode_messages(messages, keep=cols))
+    decoded = _with_numbers(decode_messages(messages, keep=cols, booleans=True))
     first = missing_field(F.col("missing"))
     staged = decoded.select("*", first.alias("_missing_field"), _domain_reason().alias("_domain"))
     check = (

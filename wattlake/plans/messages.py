@@ -37,7 +37,7 @@ def validate_required(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def validate_domain(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Whether the storage columns can hold each complete message."""
-    return messages.validate_domain(messages.decode_messages(_messages(spark, tables_dir)))
+    return messages.validate_domain(messages.decode_messages(_messages(spark, tables_dir), booleans=True))
 
 
 def ingest_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
