@@ -63,9 +63,9 @@ def topic(spark):
 def test_decode_one_keeps_numbers_as_written():
     malformed, missing, *fields, booleans = decode_one('{"id": 3.70, "value": NaN, "plug_id": "7", "property": true}')
     assert not malformed
-    assert missing == ["timestamp", "household_id", "house_id"]
+    assert missing == "timestamp,household_id,house_id"
     assert fields[0] == "3.70" and fields[2] == "NaN" and fields[3] == "true" and fields[4] == "7"
-    assert booleans == ["property"]
+    assert booleans == "property"
 
 
 def test_outcomes_follow_the_checks_in_order(topic):

@@ -21,10 +21,12 @@ from pyspark.sql.functions import pandas_udf
 
 from wattlake.schema import READING_FIELDS
 
+# Lists of key names travel as comma-joined text (cheaper through Arrow than lists)
+# and are split back into arrays by `decoded_lists`.
 DECODED_TYPE = T.StructType(
-    [T.StructField("malformed", T.BooleanType()), T.StructField("missing", T.ArrayType(T.StringType()))]
+    [T.StructField("malformed", T.BooleanType()), T.StructField("missing", T.StringType())]
     + [T.StructField(f, T.StringType()) for f in READING_FIELDS]
-    + [T.StructField("booleans", T.ArrayType(T.StringType()))]
+    + [T.StructField("booleans", T.StringType())]
 )
 
 
@@ -35,12 +37,12 @@ def encode_reading(cols: list[str] | None = None) -> Column:
 
 
 def _field_text(v):
-    if v is None:
-        return None
-    if isinstance(v, bool):
-        return "true" if v else "false"
-    if isinstance(v, str):
+    if v is None or v.__class__ is str:
         return v
+    if v is True:
+        return "true"
+    if v is False:
+        return "false"
     return json.dumps(v, ensure_ascii=False, separators=(",", ":"))
 
 
@@ -50,22 +52,36 @@ _DECODER = json.JSONDecoder(parse_float=str, parse_int=str, parse_constant=str)
 
 
 def decode_one(payload):
-    """(malformed, missing keys, seven field texts, keys holding JSON booleans)."""
+    """(malformed, missing keys, seven field texts, keys holding JSON booleans).
+
+    The two key lists are comma-joined text in check order.
+    """
     if payload is None:
         return _MALFORMED
     try:
         obj = _DECODER.decode(payload)
     except (ValueError, RecursionError):
         return _MALFORMED
-    if not isinstance(obj, dict):
+    if obj.__class__ is not dict:
         return _MALFORMED
-    missing = [k for k in READING_FIELDS if k not in obj]
-    booleans = [k for k in READING_FIELDS if isinstance(obj.get(k), bool)]
-    return (False, missing) + tuple(_field_text(obj.get(k)) for k in READING_FIELDS) + (booleans,)
+    values = [obj.get(k) for k in READING_FIELDS]
+    missing = ",".join(k for k in READING_FIELDS if k not in obj) if len(obj) < 7 or None in values else ""
+    booleans = ",".join(k for k, v in zip(READING_FIELDS, values) if v is True or v is False)
+    return (False, missing, *[_field_text(v) for v in values], booleans)
+
+
+def decoded_lists(text: Column) -> Column:
+    """Comma-joined key names back to an array (empty text is an empty array)."""
+    return F.when(text == "", F.array().cast("array<string>")).otherwise(F.split(text, ","))
 
 
-@pandas_udf(DECODED_TYPE)
-def decode_payload(payloads: pd.Series) -> pd.DataFrame:
+def _decode_batch(payloads: pd.Series) -> pd.DataFrame:
     """Arrow-batched payload decoder; see `decode_one`."""
     rows = [decode_one(p) for p in payloads]
     return pd.DataFrame(rows, columns=["malformed", "missing", *READING_FIELDS, "booleans"])
+
+
+# The decoder is a pure function, but it is declared nondeterministic so that the
+# optimizer never copies the call into a pushed-down filter: each payload is then
+# decoded exactly once per plan.
+decode_payload = pandas_udf(_decode_batch, DECODED_TYPE).asNondeterministic()

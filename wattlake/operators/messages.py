@@ -28,7 +28,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattlake.functions.hashing import md5_shard
-from wattlake.functions.json_codec import decode_payload
+from wattlake.functions.json_codec import decode_payload, decoded_lists
 from wattlake.functions.numbers import is_decimal_text, is_finite, is_non_finite_text, text_double, truncated_long
 from wattlake.session import checkpoint_root, spread
 from wattlake.schema import (
@@ -54,11 +54,11 @@ def decode_messages(messages: DataFrame, keep: list[str] | None = None, booleans
     """
     keep = keep if keep is not None else MESSAGE_KEY
     d = F.col("_d")
-    extra = [d["booleans"].alias("booleans")] if booleans else []
+    extra = [decoded_lists(d["booleans"]).alias("booleans")] if booleans else []
     return spread(messages).select(*keep, decode_payload(F.col("payload")).alias("_d")).select(
         *keep,
         d["malformed"].alias("malformed"),
-        d["missing"].alias("missing"),
+        decoded_lists(d["missing"]).alias("missing"),
         *[d[f].alias(f) for f in READING_FIELDS],
         *extra,
     )
