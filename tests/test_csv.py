@@ -112,3 +112,15 @@ def test_csv_files_on_disk_become_numbered_lines(spark, tmp_out):
     got = sorted((r.file_name, r.line_no, r.line) for r in read_csv_lines(spark, f"{tmp_out}/files").collect())
     want = sorted((name, i, line) for name, ls in FILES.items() for i, line in enumerate(ls))
     assert got == want
+
+
+def test_publish_writes_messages_and_rejects(spark, sf_mid, tmp_out):
+    import json as _json
+
+    report = {r.file_name: r for r in jobs.publish_csv_readings(spark, sf_mid, f"{tmp_out}/pub").collect()}
+    messages = [_json.loads(r.value) for r in spark.read.text(f"{tmp_out}/pub/kind=messages").collect()]
+    rejected = spark.read.text(f"{tmp_out}/pub/kind=rejected").count()
+    assert sum(r.sent for r in report.values()) == len(messages)
+    assert sum(r.rejected for r in report.values()) == rejected
+    assert all(set(m) == {"id", "timestamp", "value", "property", "plug_id", "household_id", "house_id"} for m in messages)
+    assert all(r.sent + r.rejected == r.data_lines for r in report.values())
