@@ -57,3 +57,18 @@ def read_jdbc_shards(spark: SparkSession, url: str, properties: dict[str, str] |
                      shards: int = NUM_SHARDS, slices: int | None = None) -> DataFrame:
     """All shard tables as one relation labelled by shard; copies of an id kept."""
     return label_shards([read_jdbc_shard(spark, url, i, properties, slices) for i in range(shards)])
+
+
+def write_jdbc_shards(readings: DataFrame, url: str, properties: dict[str, str] | None = None,
+                      shards: int = NUM_SHARDS) -> None:
+    """Append readings (with `shard`) to the shard tables of a reading database.
+
+    Each shard's rows go to `sensor_data_shard_<i>` in one batched JDBC append per
+    task; the tables' primary key on `id` rejects a second copy of an id.
+    """
+    from wattlake.schema import READING_FIELDS
+
+    for i in range(shards):
+        readings.where(F.col("shard") == i).select(*READING_FIELDS).write.jdbc(
+            url, shard_table_name(i), mode="append", properties=dict(properties or {})
+        )
