@@ -107,3 +107,24 @@ def test_first_arrival_wins_and_stored_ids_are_dropped(spark, topic):
     got = {r.id: r.topic_offset for r in messages.deduplicate_ids(topic, store).collect()}
     assert got[1] == 0
     assert 2 not in got and 5 not in got and 10 not in got
+
+
+def test_arrival_lag_percentiles(spark):
+    import numpy as np
+
+    # Made-up messages of two producers with known lags (event time 1000 s before 2026-04-01).
+    base = int(T0.replace(tzinfo=dt.timezone.utc).timestamp())
+    lags = {1: [5, 1, 3, 100, 7], 2: [60, 60, 61]}
+    rows, off = [], 0
+    for pub, ls in lags.items():
+        for lag in ls:
+            rows.append((0, off, pub, T0, valid(off + 1, timestamp=base - lag)))
+            off += 1
+    rows.append((0, off, 1, T0, "{oops"))
+    df = spark.createDataFrame(rows, MESSAGE_SCHEMA)
+    got = {r.publisher: r for r in messages.arrival_lag(df).collect()}
+    for pub, ls in lags.items():
+        r = got[pub]
+        assert r.messages == len(ls) and r.max_lag_seconds == max(ls)
+        for p, v in [(50, r.p50_lag_seconds), (90, r.p90_lag_seconds), (99, r.p99_lag_seconds)]:
+            assert v == pytest.approx(float(np.percentile(ls, p)))

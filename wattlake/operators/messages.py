@@ -227,3 +227,31 @@ def new_readings(outcomes: DataFrame, store: DataFrame, shards: int = NUM_SHARDS
     """Stored-status readings whose id is not yet anywhere in `store`, placed by hash."""
     stored_ids = store.select("id").distinct()
     return accepted(outcomes, shards).join(stored_ids, "id", "left_anti")
+
+
+def arrival_lag(messages: DataFrame) -> DataFrame:
+    """Per publisher, how far broker time trails the readings' event time.
+
+    Over valid messages (re-sent copies included, as they arrive): lag seconds =
+    sent_at - timestamp, with exact linear-interpolation percentiles p50, p90 and
+    p99 and the largest lag.  Producers that replay old data show lags far beyond
+    any watermark, which is why the ingest stream uses none.
+    """
+    from wattlake.operators.runs import percentiles
+
+    lags = classify(messages).where(F.col("check") == "candidate").select(
+        "publisher", (F.unix_seconds(F.col("sent_at")) - F.col("timestamp")).cast("double").alias("lag_seconds")
+    )
+    # Both aggregations read the lags; checkpointing them decodes each payload once.
+    checkpoint_root(messages.sparkSession)
+    lags = lags.checkpoint(eager=True)
+    ps = percentiles(lags, "publisher", "lag_seconds", (50, 90, 99), prefix="p")
+    extremes = lags.groupBy("publisher").agg(F.max("lag_seconds").alias("max_lag_seconds"))
+    return ps.join(extremes, "publisher").select(
+        "publisher",
+        F.col("n").cast("long").alias("messages"),
+        F.col("p50").alias("p50_lag_seconds"),
+        F.col("p90").alias("p90_lag_seconds"),
+        F.col("p99").alias("p99_lag_seconds"),
+        "max_lag_seconds",
+    )

@@ -126,3 +126,8 @@ def publish_readings(spark: SparkSession, tables_dir: str, out_dir: str | None =
     """Send every stored row as one message to a topic folder; report how many were sent."""
     out = out_dir or work_dir(spark, "published")
     return topic.publish(_store(spark, tables_dir).select(*READING_FIELDS), out)
+
+
+def arrival_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per producer, percentiles of how far broker time trails event time."""
+    return messages.arrival_lag(_messages(spark, tables_dir))
