@@ -39,7 +39,6 @@ from wattlake.schema import (
     PROPERTY_MAX,
     PROPERTY_MIN,
     READING_FIELDS,
-    UNSIGNED_FIELDS,
     UNSIGNED_MAX,
 )
 
