@@ -128,3 +128,30 @@ def test_arrival_lag_percentiles(spark):
         assert r.messages == len(ls) and r.max_lag_seconds == max(ls)
         for p, v in [(50, r.p50_lag_seconds), (90, r.p90_lag_seconds), (99, r.p99_lag_seconds)]:
             assert v == pytest.approx(float(np.percentile(ls, p)))
+
+
+def test_new_readings_skip_stored_ids_and_keep_first_arrival(spark):
+    from wattlake.schema import STORE_SCHEMA
+
+    # Made-up store and topic: id 2 is stored already, id 3 arrives twice.
+    store = spark.createDataFrame([(2, 1, 1.0, 1, 0, 0, 0, 4)], STORE_SCHEMA)
+    rows = [
+        (0, 0, 1, T0, valid(1)),
+        (0, 1, 1, T0 + dt.timedelta(seconds=1), valid(2)),
+        (1, 0, 2, T0 + dt.timedelta(seconds=3), valid(3, value=9.0)),
+        (1, 1, 2, T0 + dt.timedelta(seconds=2), valid(3, value=4.0)),
+        (1, 2, 2, T0 + dt.timedelta(seconds=4), "{oops"),
+    ]
+    topic = spark.createDataFrame(rows, MESSAGE_SCHEMA)
+    added = {r.id: r for r in messages.new_readings(messages.ingest_outcomes(topic, materialize=False), store).collect()}
+    assert sorted(added) == [1, 3] and added[3].value == 4.0
+
+
+def test_publish_counts_every_row(spark, tmp_out):
+    from wattlake.schema import READING_SCHEMA
+    from wattlake.sources import topic
+
+    readings = spark.createDataFrame([(1, 1, None, 1, 0, 0, 0), (1, 1, None, 1, 0, 0, 0), (2, 2, 2.5, 0, 1, 1, 1)], READING_SCHEMA)
+    assert topic.publish(readings, f"{tmp_out}/topic").first().sent == 3
+    lines = [r.value for r in spark.read.text(f"{tmp_out}/topic").collect()]
+    assert len(lines) == 3 and sum('"value":null' in line for line in lines) == 2
