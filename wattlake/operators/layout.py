@@ -1,6 +1,6 @@
 """Placement of readings in shards, contiguous splits and the sharded relation.
 
-The store holds readings in N shards (N = 5 in the deployed system).  Random
+The store holds readings in N shards (five by default).  Random
 placement, as in the original store, makes an id unique only within its shard;
 placement by `md5_shard` makes it unique in the whole store.
 """

@@ -1,4 +1,4 @@
-"""The deployed benchmark's built sample readings and its running work counter.
+"""The benchmark's built sample readings and its running work counter.
 
 Both samples use id = i, timestamp = 1609459200 + i, plug_id = i mod 5 + 1,
 household_id = i mod 3 + 1 and house_id = i mod 2 + 1, built with `spark.range`
