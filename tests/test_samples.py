@@ -1,4 +1,4 @@
-"""The deployed benchmark's sample tables and its two analyses on them."""
+"""The benchmark's sample tables and its two analyses on them."""
 
 from __future__ import annotations
 
