@@ -18,9 +18,9 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by `spark.checkpoint.dir`.
 
-    On a cluster the setting names storage that every executor can reach.  When it
-    is unset (a local session), a fresh folder under the system temporary directory
-    is made and registered, so later calls in the same session agree.
+    On a cluster the setting names storage that every executor can reach, and it
+    must be set.  Only a local session without the setting gets a fresh folder under
+    the system temporary directory, registered so later calls in the session agree.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -28,6 +28,8 @@ def checkpoint_root(spark: SparkSession) -> str:
         return current
     conf_dir = sc.getConf().get("spark.checkpoint.dir", None)
     if not conf_dir:
+        if not sc.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder on storage shared by all executors")
         conf_dir = tempfile.mkdtemp(prefix="run-")
     sc.setCheckpointDir(conf_dir)
     return sc.getCheckpointDir() or conf_dir
