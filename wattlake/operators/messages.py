@@ -10,7 +10,7 @@ check that applies:
 3. `invalid`       the storage columns cannot hold the values: null id, a field
                    that is not a number, an unsigned column outside 0..4294967295
                    after truncation, property outside -128..127, value NaN or
-                   infinite.  Numeric strings are read, booleans are 1 and 0;
+                   infinite.  Numeric strings are read, JSON booleans are 1 and 0;
 4. `duplicate`     an earlier valid message, in arrival order (sent_at,
                    topic_partition, topic_offset), carries the same id;
 5. `stored`        otherwise.
@@ -43,7 +43,6 @@ from wattlake.schema import (
 )
 
 STATUSES = ["stored", "missing_field", "invalid", "duplicate", "malformed"]
-REJECTED = ["missing_field", "invalid", "duplicate", "malformed"]
 
 
 def decode_messages(messages: DataFrame, keep: list[str] | None = None, booleans: bool = False) -> DataFrame:
