@@ -90,3 +90,10 @@ def test_matches_reference_sql(spark, sf_mid, name):
     got = spark_rows(getattr(jobs, name)(spark, sf_mid))
     want = duckdb_rows(getattr(jobs, name.upper() + "_SQL"), sf_mid, ["shard_readings"])
     assert same_rows(got, want)
+
+
+def test_read_shards_with_input_partitions_keeps_the_rows(spark, sf_mid):
+    plain = jobs.read_shards(spark, sf_mid)
+    spread_out = jobs.read_shards(spark, sf_mid, input_partitions=7)
+    assert spread_out.rdd.getNumPartitions() == 7
+    assert spread_out.exceptAll(plain).count() == 0 and plain.exceptAll(spread_out).count() == 0
