@@ -2,12 +2,19 @@
 
 from __future__ import annotations
 
+import time
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.observation import Observation
 
 from wattlake.operators import energy
-from wattlake.schema import LOAD, PLUG_KEY
-from wattlake.session import read_table, work_dir
+from wattlake.operators.layout import with_parallelism as repartition_input
+from wattlake.operators.runs import run_documents
+from wattlake.schema import LOAD, PLUG_KEY, RUN_SCHEMA
+from wattlake.session import read_table, shuffle_partitions, work_dir
+from wattlake.sources.documents import write_run_documents
 from wattlake.sources.files import read_csv, write_csv
 
 READINGS = "shard_readings"
@@ -122,18 +129,10 @@ def _run_analyses(spark: SparkSession, readings: DataFrame, m: int | None, r: in
     Returns (seconds, load rows, work rows).  The row counts are observed on the
     written frames, so each analysis runs once.
     """
-    import time
-
-    from pyspark.sql import functions as F
-    from pyspark.sql.observation import Observation
-
-    from wattlake.operators.layout import with_parallelism
-    from wattlake.session import shuffle_partitions
-
     load_seen, work_seen = Observation("load"), Observation("work")
     with shuffle_partitions(spark, r):
         start = time.perf_counter()
-        source = with_parallelism(readings, m)
+        source = repartition_input(readings, m)
         energy.average_load_per_plug(source).observe(load_seen, F.count(F.lit(1)).alias("n")).write.format(
             "noop"
         ).mode("overwrite").save()
@@ -151,14 +150,11 @@ def with_parallelism(spark: SparkSession, tables_dir: str, out_dir: str | None =
     partitions and written to `<out>/experiment=<name>`; the session's shuffle
     setting is restored after each.  The answer is the same for every setting.
     """
-    from wattlake.operators.layout import with_parallelism as repartitioned
-    from wattlake.session import shuffle_partitions
-
     out = out_dir or work_dir(spark, "with_parallelism")
     readings = _readings(spark, tables_dir)
     for cfg in _configs(spark, tables_dir):
         with shuffle_partitions(spark, cfg["R"]):
-            energy.average_load_per_plug(repartitioned(readings, cfg["M"])).write.mode("overwrite").parquet(
+            energy.average_load_per_plug(repartition_input(readings, cfg["M"])).write.mode("overwrite").parquet(
                 f"{out}/experiment={cfg['name']}"
             )
     schema = T.StructType(AVERAGE_LOAD_SCHEMA.fields + [T.StructField("experiment", T.StringType())])
@@ -173,10 +169,6 @@ def partition_sweep(spark: SparkSession, tables_dir: str, out_dir: str | None =
     its error instead of stopping the sweep.  The records, nested per experiment,
     are written as result documents below `<out>/documents`.
     """
-    from wattlake.operators.runs import run_documents
-    from wattlake.schema import RUN_SCHEMA
-    from wattlake.sources.documents import write_run_documents
-
     out = out_dir or work_dir(spark, "partition_sweep")
     readings = _readings(spark, tables_dir)
     records = []
