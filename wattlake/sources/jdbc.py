@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from wattlake.schema import NUM_SHARDS, READING_SCHEMA, UNSIGNED_MAX, shard_table_name
+from wattlake.schema import NUM_SHARDS, READING_FIELDS, READING_SCHEMA, UNSIGNED_MAX, shard_table_name
 from wattlake.operators.layout import label_shards
 
 
@@ -66,8 +66,6 @@ def write_jdbc_shards(readings: DataFrame, url: str, properties: dict[str, str]
     Each shard's rows go to `sensor_data_shard_<i>` in one batched JDBC append per
     task; the tables' primary key on `id` rejects a second copy of an id.
     """
-    from wattlake.schema import READING_FIELDS
-
     for i in range(shards):
         readings.where(F.col("shard") == i).select(*READING_FIELDS).write.jdbc(
             url, shard_table_name(i), mode="append", properties=dict(properties or {})
