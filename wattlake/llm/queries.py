@@ -8,14 +8,17 @@ from __future__ import annotations
 
 import hashlib
 import os
+import zlib
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattlake.llm import exact_dedup, language_id, mixing, simhash, word_bpe
-from wattlake.session import read_table
+from wattlake.llm import (
+    embedding_dedup, exact_dedup, kneser_ney, language_id, license_scan, mixing, secret_scan, simhash, token_orc, word_bpe,
+)
+from wattlake.session import read_table, work_dir
 
 
 def _tokenizer(name: str) -> str:
@@ -78,3 +81,56 @@ def word_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.col("row_id").alias("doc_id"), F.size("ids").cast("long").alias("n_tokens"),
         _decimal_sha256("ids").alias("ids_sha256"), F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"),
     )
+
+
+def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """log10 probability of every document, by a model counted on nine tenths of them."""
+    docs = read_table(spark, tables_dir, "documents")
+    held_out = _id_remainder(F.col("doc_id"), 10) == 0
+    model = kneser_ney.train_ngram_model(docs.where(~held_out))
+    return kneser_ney.score_texts(docs, model).select(
+        F.col("row_id").alias("doc_id"), (_id_remainder(F.col("row_id"), 10) == 0).alias("held_out"), "n_tokens", "n_known",
+        F.lit(model.tokens).cast("long").alias("train_tokens"), "base_score", "score", "perplexity",
+    )
+
+
+@F.arrow_udf("bigint")
+def _ids_crc32(ids: pa.Array) -> pa.Array:
+    """CRC-32 of token ids as little-endian unsigned 32-bit integers."""
+    flat, ends = np.asarray(ids.flatten()).astype("<u4"), np.cumsum(np.asarray(ids.value_lengths().fill_null(0)))
+    return pa.array([zlib.crc32(part.tobytes()) for part in np.split(flat, ends[:-1])], pa.int64())
+
+
+def token_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document encoded, written to ORC files and read back: its place, length and checksum."""
+    path = work_dir(spark, "token-files")
+    token_orc.write_token_files(read_table(spark, tables_dir, "documents"), path, _tokenizer("byte_bpe_50k.json"))
+    return token_orc.read_token_files(spark, path).select("doc_id", "start", "n_tokens", _ids_crc32("ids").alias("ids_crc32"))
+
+
+def near_duplicate_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Links and components of all embeddings that share a label and have a cosine of 0.93 or more."""
+    found = embedding_dedup.near_duplicate_embeddings(read_table(spark, tables_dir, "embeddings"), least_cosine=0.93)
+    return found.select(
+        F.col("row_id").alias("vec_id"), "n_links", "component_id", F.col("row_id").eqNullSafe(F.col("component_id")).alias("kept")
+    )
+
+
+def licenses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The licences whose text or notice every document holds."""
+    found = license_scan.find_licenses(read_table(spark, tables_dir, "documents"))
+    return found.select(F.col("row_id").alias("doc_id"), F.array_join("licenses", ",").alias("licenses"), F.size("licenses").alias("n_licenses"))
+
+
+def secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Places of known forms of secrets and of random strings in every document."""
+    found = secret_scan.find_secrets(read_table(spark, tables_dir, "documents"))
+    names = F.array(*[F.lit(k) for k in secret_scan.KINDS])
+
+    def listed(spans: str) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", names[s["kind"]], s["start"], s["end"])), ",")
+
+    counts = [F.size(F.filter("known", lambda s, i=i: s["kind"] == i)).cast("long").alias(f"n_{k}") for i, k in enumerate(secret_scan.PATTERNS)]
+    return found.select(
+        F.col("row_id").alias("doc_id"), *counts, F.sha2(listed("known").cast("binary"), 256).alias("base_sha256"), listed("spans").alias("spans")
+    )
