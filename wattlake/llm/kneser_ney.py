@@ -142,7 +142,7 @@ class NgramModel:
         found = np.zeros((len(words), FIELDS))
         shard = words * self.shards // (self.words + 1)
         order = np.argsort(shard, kind="stable")
-        for mine in np.split(order, np.flatnonzero(np.diff(shard[order])) + 1) if len(words) else []:
+        for mine in np.split(order, np.flatnonzero(np.diff(shard[order])) + 1) if len(words) and self.words else []:
             low = -(-int(shard[mine[0]]) * (self.words + 1) // self.shards)
             found[mine] = _mapped(self._file("numbers", shard[mine[0]]))[words[mine] - low]
         return found
