@@ -4,8 +4,8 @@ import corpus_pipeline
 
 
 def test_stages_keep_columns_and_take_effect(spark, sf_mid, prose):
-    no_letters = spark.createDataFrame([(-1, "12345 !!!", "en", "src0", 9)], prose.schema)
-    docs = prose.unionByName(no_letters)
+    made = [(-1, "12345 !!!", "en", "src0", 9), (-2, "The words  are the same.", "en", "src0", 24), (-3, "The words are the same.", "en", "src0", 23)]
+    docs = prose.unionByName(spark.createDataFrame(made, prose.schema))
     for name, stage in corpus_pipeline.STAGES[:-1]:
         out = stage(spark, docs, sf_mid).persist()
         assert out.schema.names == prose.schema.names and out.dtypes == prose.dtypes

@@ -16,7 +16,7 @@ def library():
 
 def test_equals_the_library(odd_docs, prose, library):
     for docs in (odd_docs, prose):
-        found = encode_and_decode(docs, PATH, batch_rows=100).collect()
+        found = encode_and_decode(docs, PATH).collect()
         texts = sorted((str(r.doc_id), r.text or "") for r in docs.select("doc_id", "text").collect())
         want = sorted((i, library.encode(t, add_special_tokens=False).ids) for i, t in texts)
         assert sorted((str(r.row_id), list(r.ids)) for r in found) == want

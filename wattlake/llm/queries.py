@@ -6,7 +6,6 @@ and derives compact digests from the operator's output.
 
 from __future__ import annotations
 
-import hashlib
 import os
 import zlib
 
@@ -66,20 +65,13 @@ def languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-@F.arrow_udf("string")
-def _decimal_sha256(ids: pa.Array) -> pa.Array:
-    """SHA-256 of token ids in decimal, separated by a space."""
-    decimals = word_bpe.decimal_strings()
-    flat, ends = np.asarray(ids.flatten()), np.cumsum(np.asarray(ids.value_lengths().fill_null(0)))
-    return pa.array([hashlib.sha256(decimals.joined(part)).hexdigest() for part in np.split(flat, ends[:-1])], pa.string())
-
-
 def word_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document encoded with the word vocabulary and decoded again, as digests."""
     found = word_bpe.encode_and_decode(read_table(spark, tables_dir, "documents"), _tokenizer("word_bpe_49k.json"))
     return found.select(
         F.col("row_id").alias("doc_id"), F.size("ids").cast("long").alias("n_tokens"),
-        _decimal_sha256("ids").alias("ids_sha256"), F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " ").cast("binary"), 256).alias("ids_sha256"),
+        F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"),
     )
 
 

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wattlake.llm.rows import text_key
-from wattlake.llm.word_bpe import ragged
+from wattlake.llm.word_bpe import ragged, text_slices
 from wattlake.session import default_partitions
 
 CHUNK = 1 << 22
@@ -97,7 +97,7 @@ def _encoder(path: str) -> PieceEncoder:
 
 
 def write_token_files(
-    docs: DataFrame, path: str, vocabulary: str, end_id: int = 0, id_col: str = "doc_id", text_col: str = "text", batch_rows: int = 1000
+    docs: DataFrame, path: str, vocabulary: str, end_id: int = 0, id_col: str = "doc_id", text_col: str = "text"
 ) -> None:
     """Encode every text of `docs`, append `end_id`, and write the ids to ORC files in `path`.
 
@@ -109,8 +109,7 @@ def write_token_files(
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, part, first = _encoder(vocabulary), TaskContext.get().partitionId(), 0
         for whole in batches:
-            for at in range(0, whole.num_rows, batch_rows):
-                batch = whole.slice(at, batch_rows)
+            for batch in text_slices(whole, 1):
                 ids = [np.append(i, np.int32(end_id)) for i in encoder.encode_batch(batch.column(1).to_pylist())]
                 lengths = np.array([len(i) for i in ids], np.int64)
                 firsts = first + np.cumsum(lengths) - lengths

@@ -19,6 +19,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -66,12 +67,6 @@ class Strings:
         return self.data[ragged(self.starts[ids], self.lengths[ids])].tobytes()[:-1]
 
 
-@lru_cache(maxsize=1)
-def decimal_strings(ids: int = 1 << 16) -> Strings:
-    """The decimal form of every token id."""
-    return Strings([str(i).encode() for i in range(ids)])
-
-
 class WordBPE:
     """Encoder and decoder for a vocabulary file whose tokens mark word ends."""
 
@@ -172,6 +167,8 @@ class WordBPE:
 
     def _pieces(self, word: bytes) -> list[bytes | int]:
         """A word between spaces as the pieces that are encoded apart, and special tokens as ids."""
+        if word.isalpha():  # ASCII letters alone
+            return [word.lower()]
         text = word.decode("utf-8", "replace")
         found: list[bytes | int] = []
         for part in self._split.split(text) if self._split else [text]:
@@ -204,31 +201,26 @@ class WordBPE:
         self.lengths = np.concatenate([self.lengths, counts])
         self.ids = np.concatenate([self.ids, *runs]).astype(np.int32)
 
+    def _word_ids(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all the words, and how many each word has."""
+        if len(self.known) > self.cached_words:
+            self._forget()
+        new = list(set(words).difference(self.known))
+        if new:
+            self._learn(new)
+        at = np.fromiter(map(self.known.__getitem__, words), np.int64, len(words))
+        return self.ids[ragged(self.starts[at], self.lengths[at])], self.lengths[at]
+
     def encode(self, text: str | None) -> np.ndarray:
         """Token ids of a whole text; null and blank texts have none."""
-        found = []
-        for words in word_chunks((text or "").encode()):
-            if len(self.known) > self.cached_words:
-                self._forget()
-            new = set(words).difference(self.known)
-            if new:
-                self._learn(list(new))
-            at = np.fromiter(map(self.known.__getitem__, words), np.int64, len(words))
-            found.append(self.ids[ragged(self.starts[at], self.lengths[at])])
-        return np.concatenate(found) if found else np.zeros(0, np.int32)
+        return np.concatenate([np.zeros(0, np.int32), *(self._word_ids(words)[0] for words in word_chunks((text or "").encode()))])
 
     def encode_batch(self, texts: list[str | None]) -> list[np.ndarray]:
-        """`encode` for each text, with the batch's new words encoded together."""
-        new: set[bytes] = set()
-        for text in texts:
-            if text and len(text) < 1 << 20:
-                new.update(text.encode().split())
-        if len(self.known) + len(new) > self.cached_words:
-            self._forget()
-        new = new.difference(self.known)
-        if 0 < len(new) <= self.cached_words:
-            self._learn(list(new))
-        return [self.encode(t) for t in texts]
+        """`encode` for texts that are small enough to take together."""
+        words = [(text or "").encode().split() for text in texts]
+        ids, lengths = self._word_ids([w for found in words for w in found])
+        ends = np.concatenate([[0], np.cumsum(lengths)])[np.cumsum([len(found) for found in words], dtype=np.int64)]
+        return np.split(ids, ends[:-1])
 
     def decode(self, ids: np.ndarray) -> str:
         """The tokens' strings, separated by spaces, as the vocabulary's own library decodes them."""
@@ -241,9 +233,18 @@ def _codec(path: str) -> WordBPE:
     return WordBPE(path)
 
 
-def encode_and_decode(
-    docs: DataFrame, vocabulary: str, id_col: str = "doc_id", text_col: str = "text", batch_rows: int = 1000
-) -> DataFrame:
+def text_slices(batch: pa.RecordBatch, column: int, size: int = 4 << 20) -> Iterator[pa.RecordBatch]:
+    """A batch in slices of about `size` bytes of text; a longer text is a slice of its own."""
+    ends = np.cumsum(np.asarray(pc.fill_null(pc.binary_length(batch.column(column)), 0)), dtype=np.int64)
+    at = 0
+    while at < batch.num_rows:
+        most = (ends[at - 1] if at else 0) + size
+        end = max(at + 1, int(np.searchsorted(ends, most, side="right")))
+        yield batch.slice(at, end - at)
+        at = end
+
+
+def encode_and_decode(docs: DataFrame, vocabulary: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per row of `docs`: `row_id`, its token `ids`, and `decoded`, the text they decode to.
 
     Null, empty and blank texts have no ids and decode to an empty text.  Strings of
@@ -253,9 +254,9 @@ def encode_and_decode(
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = _codec(vocabulary)
         for whole in batches:
-            for at in range(0, whole.num_rows, batch_rows):
-                batch = whole.slice(at, batch_rows)
-                ids = codec.encode_batch(batch.column(1).to_pylist())
+            for batch in text_slices(whole, 1):
+                texts = batch.column(1).to_pylist()
+                ids = codec.encode_batch(texts) if len(texts) > 1 else [codec.encode(texts[0])]
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0), pa.array(ids, pa.list_(pa.int32())), pa.array([codec.decode(i) for i in ids], pa.string())],
                     ["row_id", "ids", "decoded"])
