@@ -74,21 +74,42 @@ def test_split_parts_and_part_files(spark, lines, tmp_out):
     assert sorted(sizes["b.csv"]) == [5, 5]
 
 
-def test_part_files_concatenate_to_the_data_lines(spark, sf_mid, tmp_out):
+@pytest.mark.parametrize("file_lines", [1_000_000, 7])
+def test_every_part_file_has_the_header_and_they_add_up(spark, sf_small, tmp_out, file_lines):
     out = f"{tmp_out}/parts"
-    split = jobs.split_csv_parts(spark, sf_mid, out)
-    lines = spark.read.parquet(os.path.join(sf_mid, "meter_csv_lines.parquet"))
+    split = jobs.split_csv_parts(spark, sf_small, out, file_lines)
+    lines = spark.read.parquet(os.path.join(sf_small, "meter_csv_lines.parquet"))
     for file_name in [r.file_name for r in split.select("file_name").distinct().collect()]:
         src = sorted((r.line_no, r.line) for r in lines.where(lines.file_name == file_name).collect())
-        header, data = src[0][1], [line for n, line in src[1:] if line != ""]
         rebuilt = []
         for part in range(1, 6):
-            files = sorted(glob.glob(f"{out}/file_name={file_name}/part={part}/part-*"))
-            text = [ln for f in files for ln in open(f, encoding="utf-8").read().split("\n") if ln != ""]
-            if text:
-                assert text[0] == header
-                rebuilt.extend(text[1:])
-        assert rebuilt == data
+            folders = sorted(glob.glob(f"{out}/file_name={file_name}/part={part}/chunk=*"), key=lambda f: int(f.rpartition("=")[2]))
+            for (path,) in [glob.glob(f"{f}/part-*") for f in folders]:
+                header, *data = open(path, encoding="utf-8").read().rstrip("\n").split("\n")
+                assert header == src[0][1] and 0 < len(data) <= file_lines
+                rebuilt.extend(data)
+        assert rebuilt == [line for _, line in src[1:] if line != ""]
+
+
+def test_integers_are_cut_and_large_ones_refused(spark):
+    # Made-up cells around the limits of the integer columns.
+    good = ["3.99999999999", "-0.9", "+7", ".5", "1.2e3", "15e-1", "0e99999999999", "1e-99999999999", "4294967295.99999999999999999"]
+    bad = ["1e30", "4294967296", "99999999999999999999999999999999999999999", "1e99999999999", "-1"]
+    rows = [("f", 0, "id,timestamp,value,property,plug_id,household_id,house_id")]
+    rows += [("f", i + 1, f"{i},{v},1.5,1,0,0,0") for i, v in enumerate(good + bad)] + [("f", 99, "99,1,1.5,5000000000,0,0,0"), ("bare", 5, "1,2,3")]
+    got = {(r.file_name, r.line_no): r for r in csv_lines.csv_outcomes(spark.createDataFrame(rows, "file_name string, line_no long, line string")).collect()}
+    assert [got["f", i + 1].timestamp for i in range(len(good))] == [3, 0, 7, 0, 1200, 1, 0, 0, 4294967295]
+    assert {got["f", len(good) + i + 1].status for i in range(len(bad))} == {"invalid"} and got["f", 99].status == "invalid"
+    assert got["bare", 5].status == "rejected"
+
+
+def test_ingesting_two_files_keeps_both(spark, tmp_out):
+    head = ("f", 0, "id,timestamp,value,property,plug_id,household_id,house_id")
+    for i in (1, 2):
+        rows = spark.createDataFrame([head, ("f", 1, f"{i},1,1,1,1,1,1")], "file_name string, line_no long, line string")
+        rows.write.parquet(f"{tmp_out}/{i}/meter_csv_lines.parquet")
+    ids = [sorted(r.id for r in jobs.csv_ingest(spark, f"{tmp_out}/{i}", f"{tmp_out}/out").collect()) for i in (1, 2, 1)]
+    assert ids == [[1], [1, 2], [1, 2]]
 
 
 @pytest.mark.parametrize(
@@ -105,12 +126,15 @@ def test_matches_reference_sql(spark, data_root, scale, name):
 def test_csv_files_on_disk_become_numbered_lines(spark, tmp_out):
     from wattlake.sources.csv_files import read_csv_lines
 
-    os.makedirs(f"{tmp_out}/files")
-    for name, ls in FILES.items():
-        with open(f"{tmp_out}/files/{name}", "w", encoding="utf-8") as fh:
-            fh.write("\n".join(ls) + "\n")
-    got = sorted((r.file_name, r.line_no, r.line) for r in read_csv_lines(spark, f"{tmp_out}/files").collect())
-    want = sorted((name, i, line) for name, ls in FILES.items() for i, line in enumerate(ls))
+    want = []
+    for folder in ("one", "two"):  # the same names in both
+        os.makedirs(f"{tmp_out}/files/{folder}")
+        for name, ls in FILES.items():
+            with open(f"{tmp_out}/files/{folder}/{name}", "w", encoding="utf-8") as fh:
+                fh.write("\n".join(ls) + "\n")
+            want += [(f"{folder}/{name}", i, line) for i, line in enumerate(ls)]
+    found = read_csv_lines(spark, f"{tmp_out}/files/*").collect()
+    got, want = sorted(("/".join(r.file_name.split("/")[-2:]), r.line_no, r.line) for r in found), sorted(want)
     assert got == want
 
 

@@ -143,7 +143,9 @@ def test_new_readings_skip_stored_ids_and_keep_first_arrival(spark):
         (1, 2, 2, T0 + dt.timedelta(seconds=4), "{oops"),
     ]
     topic = spark.createDataFrame(rows, MESSAGE_SCHEMA)
-    added = {r.id: r for r in messages.new_readings(messages.ingest_outcomes(topic, materialize=False), store).collect()}
+    checked = messages.refuse_stored(messages.ingest_outcomes(topic, materialize=False), store)
+    added = {r.id: r for r in messages.accepted(checked).collect()}
+    assert [r.reason for r in checked.where("id = 2").collect()] == [messages.ALREADY_STORED]
     assert sorted(added) == [1, 3] and added[3].value == 4.0
 
 
@@ -155,3 +157,43 @@ def test_publish_counts_every_row(spark, tmp_out):
     assert topic.publish(readings, f"{tmp_out}/topic").first().sent == 3
     lines = [r.value for r in spark.read.text(f"{tmp_out}/topic").collect()]
     assert len(lines) == 3 and sum('"value":null' in line for line in lines) == 2
+
+
+def _tables(spark, root, payloads, stored=()):
+    """A tables folder with made-up messages and stored readings."""
+    from wattlake.schema import STORE_SCHEMA
+
+    rows = [(0, i, 1, T0 + dt.timedelta(seconds=i), p) for i, p in enumerate(payloads)]
+    spark.createDataFrame(rows, MESSAGE_SCHEMA).write.mode("overwrite").parquet(f"{root}/plug_messages.parquet")
+    store = [(i, 1, 1.0, 0, 0, 0, 0, 4) for i in stored]
+    spark.createDataFrame(store, STORE_SCHEMA).write.mode("overwrite").parquet(f"{root}/shard_readings.parquet")
+    return root
+
+
+@pytest.mark.parametrize("job", ["ingest_messages", "merge_new_readings"])
+def test_every_run_appends_and_repeats_add_nothing(spark, tmp_out, job):
+    from wattlake.plans import messages as jobs
+
+    run, out = getattr(jobs, job), f"{tmp_out}/out"
+    kept = [9] if job == "merge_new_readings" else []
+    one = _tables(spark, f"{tmp_out}/one", [valid(1)], stored=[9])
+    two = _tables(spark, f"{tmp_out}/two", [valid(2), valid(1)], stored=[9])
+    for tables, batch, ids in ((one, None, [1]), (two, None, [1, 2]), (two, None, [1, 2]), (one, "again", [1, 2]), (one, "again", [1, 2])):
+        assert sorted(r.id for r in run(spark, tables, out, batch).collect()) == sorted(ids + kept)
+    refused = spark.read.parquet(f"{out}/rejects").where("reason = 'id already stored'")
+    assert refused.count() == 4
+
+
+def test_merged_readings_count_in_total_work(spark, tmp_out):
+    from wattlake.plans import messages as jobs
+
+    tables = _tables(spark, f"{tmp_out}/t", [valid(1, property=0, value=7.5), valid(9, property=0, value=99.0)], stored=[9])
+    got = jobs.messages_to_total_work(spark, tables, f"{tmp_out}/out").collect()
+    assert sum(r.total_work for r in got) == pytest.approx(8.5 if len(got) == 2 else 7.5)
+
+
+def test_half_a_surrogate_pair_does_not_stop_the_ingest(spark):
+    # Deliberately damaged text, made up for this test.
+    payloads = [valid(1).replace('"value"', '"note": "\\udc00", "value"'), '{"id": "\\ud800", "timestamp": 1, "value": 1, "property": 1, "plug_id": 1, "household_id": 1, "house_id": 1}', valid(3)]
+    topic = spark.createDataFrame([(0, i, 1, T0, p) for i, p in enumerate(payloads)], MESSAGE_SCHEMA)
+    assert [r.status for r in messages.ingest_outcomes(topic).orderBy("topic_offset").collect()] == ["stored", "invalid", "stored"]

@@ -54,20 +54,18 @@ def test_split_parts_are_contiguous(spark):
     assert all(bounds[i][2] + 1 == bounds[i + 1][1] for i in range(4))
 
 
-def test_shuffle_path_beyond_the_broadcast_limit(spark, monkeypatch):
-    from wattlake.operators import joins, ranking
+def test_shuffle_path_beyond_the_broadcast_limit(spark):
+    from wattlake.operators import joins
 
     df = _skewed(spark)
-    want = {tuple(r) for r in rank_within(df, ["g"], ["x", "id"], partitions=16).select("g", "x", "id", "rank").collect()}
-    monkeypatch.setattr(ranking, "BROADCAST_ROWS", 0)
-    ranked = rank_within(df, ["g"], ["x", "id"], partitions=16)
-    plan = ranked._jdf.queryExecution().executedPlan().toString()
-    assert "BroadcastExchange" not in plan or "SortMergeJoin" in plan
-    assert {tuple(r) for r in ranked.select("g", "x", "id", "rank").collect()} == want
-
     small = spark.createDataFrame([("hot", 1), ("3", 2)], "g string, w int")
-    monkeypatch.setattr(joins, "BROADCAST_ROWS", 0)
-    shuffled = joins.lookup_join(df, small, ["g"]).groupBy("w").count()
-    monkeypatch.setattr(joins, "BROADCAST_ROWS", 10)
-    broadcast = joins.lookup_join(df, small, ["g"]).groupBy("w").count()
-    assert sorted(map(tuple, shuffled.collect())) == sorted(map(tuple, broadcast.collect()))
+    want = {tuple(r) for r in rank_within(df, ["g"], ["x", "id"], partitions=16).select("g", "x", "id", "rank").collect()}
+    counts = sorted(map(tuple, joins.lookup_join(df, small, ["g"]).groupBy("w").count().collect()))
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        ranked = rank_within(df, ["g"], ["x", "id"], partitions=16)
+        assert "SortMergeJoin" in ranked._jdf.queryExecution().executedPlan().toString()
+        assert {tuple(r) for r in ranked.select("g", "x", "id", "rank").collect()} == want
+        assert sorted(map(tuple, joins.lookup_join(df, small, ["g"]).groupBy("w").count().collect())) == counts
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")

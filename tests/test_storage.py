@@ -97,3 +97,16 @@ def test_read_shards_with_input_partitions_keeps_the_rows(spark, sf_mid):
     spread_out = jobs.read_shards(spark, sf_mid, input_partitions=7)
     assert spread_out.rdd.getNumPartitions() == 7
     assert spread_out.exceptAll(plain).count() == 0 and plain.exceptAll(spread_out).count() == 0
+
+
+def test_duplicates_name_every_shard(spark):
+
+    rows = [(1, 1, 1.0, 1, 0, 0, 0, s) for s in (63, 3)] + [(2, 1, float(s), 1, 0, 0, 0, s) for s in (70, 64)] + [(3, 1, None, 1, 0, 0, 0, 0)]
+    got = {r.id: (r.copies, r.shards, r.same_content) for r in layout.cross_shard_duplicates(spark.createDataFrame(rows, STORE_SCHEMA)).collect()}
+    assert got == {1: (2, [3, 63], True), 2: (2, [64, 70], False)}
+
+
+def test_an_empty_store_can_be_split_and_resharded(spark, tmp_out):
+
+    spark.createDataFrame([], STORE_SCHEMA).write.parquet(f"{tmp_out}/shard_readings.parquet")
+    assert jobs.split_contiguous(spark, tmp_out, f"{tmp_out}/a").count() == jobs.reshard_by_hash(spark, tmp_out, f"{tmp_out}/b").count() == 0

@@ -36,14 +36,21 @@ def encode_reading(cols: list[str] | None = None) -> Column:
     return F.to_json(F.struct(*[F.col(c) for c in names]), {"ignoreNullFields": "false"})
 
 
+def _storable(text: str) -> str:
+    """Text without halves of surrogate pairs, which JSON can escape but UTF-8 cannot hold."""
+    return text if text.isascii() else text.encode("utf-8", "replace").decode()
+
+
 def _field_text(v):
-    if v is None or v.__class__ is str:
+    if v is None:
         return v
+    if v.__class__ is str:
+        return _storable(v)
     if v is True:
         return "true"
     if v is False:
         return "false"
-    return json.dumps(v, ensure_ascii=False, separators=(",", ":"))
+    return _storable(json.dumps(v, ensure_ascii=False, separators=(",", ":")))
 
 
 _MALFORMED = (True, None) + (None,) * len(READING_FIELDS) + (None,)

@@ -3,8 +3,8 @@
 Spark's string-to-double cast accepts Java literal suffixes such as `1d` and `2f`,
 so numeric text is recognised with an explicit pattern first: an optional sign,
 digits with an optional fraction (or a bare fraction) and an optional exponent.
-Integers are truncated toward zero through an exact decimal, so `3.7` gives 3,
-`-3.7` gives -3 and `1.2e3` gives 1200.
+Integers are truncated toward zero on the text itself, whatever its number of
+digits: `3.7` and `3.99999999999` give 3, `-3.7` gives -3 and `1.2e3` gives 1200.
 """
 
 from __future__ import annotations
@@ -29,8 +29,18 @@ def is_non_finite_text(text: Column) -> Column:
 
 
 def truncated_long(text: Column) -> Column:
-    """Decimal text truncated toward zero as BIGINT; null if not representable."""
-    return F.trim(text).try_cast("decimal(38,10)").try_cast("long")
+    """Decimal text truncated toward zero as BIGINT; null if not a number or too large."""
+    t = F.trim(text)
+    mantissa = F.regexp_extract(t, r"^[+-]?([0-9]*)\.?([0-9]*)", 1)
+    digits = F.concat(mantissa, F.regexp_extract(t, r"^[+-]?[0-9]*\.([0-9]*)", 1))
+    exponent = F.regexp_extract(t, r"[eE]([+-]?[0-9]+)$", 1)
+    # Beyond 60 places either way the result is 0 or too large, so the exponent may be cut there.
+    shift = F.coalesce(exponent.try_cast("int"), F.when(exponent.startswith("-"), -60).otherwise(60))
+    point = F.length(mantissa) + F.least(F.lit(60), shift)
+    shifted = F.concat(F.regexp_extract(t, "^-", 0), F.rpad(digits, F.greatest(point, F.lit(0)), F.lit("0")))
+    whole = F.when(exponent != "", shifted).otherwise(F.substring_index(t, ".", 1))
+    whole = F.when(whole.isin("", "+", "-"), F.lit("0")).otherwise(whole)
+    return F.when(is_decimal_text(t), whole.try_cast("decimal(38,0)").try_cast("long"))
 
 
 def text_double(text: Column) -> Column:

@@ -1,22 +1,16 @@
-"""Joins against small per-group tables."""
+"""Joins against per-group tables that are usually small."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-# Largest small side, in rows, that is broadcast to every task.  Per-group tables
-# carry a key and a handful of numbers, well under 100 bytes a row.
-BROADCAST_ROWS = 500_000
+from wattlake.session import saved
 
 
 def lookup_join(big: DataFrame, small: DataFrame, on: list[str], how: str = "inner") -> DataFrame:
-    """Join `big` to a per-key table, broadcasting it when its measured size allows.
+    """Join `big` to a per-key table that is written first, so that its size is known.
 
-    The row count of `small` is measured first.  Above the limit the join is a
-    shuffle join, where adaptive execution splits a key that holds a large share
-    of `big` across several tasks.
+    Spark broadcasts it below `spark.sql.autoBroadcastJoinThreshold`.  Above, the join is a
+    shuffle join, where adaptive execution splits a key that holds a large share of `big`.
     """
-    if small.count() <= BROADCAST_ROWS:
-        small = F.broadcast(small)
-    return big.join(small, on, how)
+    return big.join(saved(small, "lookup"), on, how)

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from wattlake.functions.hashing import md5_shard, random_shard
 from wattlake.operators.ranking import rank_within
 from wattlake.schema import NUM_SHARDS, READING_FIELDS
+from wattlake.session import saved
 
 
 def assign_shards(readings: DataFrame, shards: int = NUM_SHARDS) -> DataFrame:
@@ -70,20 +71,25 @@ def split_contiguous(
     parts: int = NUM_SHARDS,
     group_cols: list[str] | None = None,
     part_col: str = "part",
+    position_col: str | None = None,
 ) -> DataFrame:
     """Cut ordered rows into `parts` contiguous parts; the last takes the remainder.
 
     With n rows, size = n div parts and the row at 0-based position p goes to part
     min(p div size, parts - 1) + 1; when size is 0 every row goes to the last part.
     With `group_cols` each group is cut separately.  Positions come from
-    `rank_within`, so no single task holds a whole group.
+    `rank_within`, so no single task holds a whole group.  `position_col` adds the
+    0-based position within the part.
     """
     ranked = rank_within(df, group_cols or [], order_cols, rank_col="_rank", size_col="_rows")
     size = F.floor(F.col("_rows") / F.lit(parts))
     part = F.when(size == 0, F.lit(parts)).otherwise(
         F.least(F.floor((F.col("_rank") - 1) / size), F.lit(parts - 1)) + 1
     )
-    return ranked.withColumn(part_col, part.cast("int")).drop("_rank", "_rows")
+    ranked = ranked.withColumn(part_col, part.cast("int"))
+    if position_col:
+        ranked = ranked.withColumn(position_col, F.col("_rank") - 1 - (F.col(part_col) - 1) * size)
+    return ranked.drop("_rank", "_rows")
 
 
 def first_per_key(df: DataFrame, key_cols: list[str], order_cols: list[str]) -> DataFrame:
@@ -102,32 +108,24 @@ def first_per_key(df: DataFrame, key_cols: list[str], order_cols: list[str]) ->
     )
 
 
-# Shard numbers a duplicate report can name: bit positions of one BIGINT mask.
-MAX_MASK_SHARD = 62
-
-
 def cross_shard_duplicates(store: DataFrame) -> DataFrame:
     """Ids stored in more than one row: copies, the shards holding them, same content.
 
-    Everything is a fixed-width hash aggregate.  The shards form a bit mask, and
-    `same_content` holds when every content field is either null in all copies or
-    non-null in all copies with equal minimum and maximum.
+    Repeated ids are found from the id column alone, so the content of all other rows
+    is never shuffled.  `same_content` holds when every content field is either null in
+    all copies or non-null in all copies with equal minimum and maximum.
     """
     content = [c for c in READING_FIELDS if c != "id"]
-    shard = F.col("shard")
-    bit = F.when(shard.between(0, MAX_MASK_SHARD), F.expr("shiftleft(CAST(1 AS BIGINT), shard)"))
-    aggs = [F.count(F.lit(1)).alias("copies"), F.bit_or(bit).alias("_mask")]
-    for c in content:
-        aggs += [F.min(c).alias(f"_lo_{c}"), F.max(c).alias(f"_hi_{c}"), F.count(c).alias(f"_n_{c}")]
-    per_id = store.groupBy("id").agg(*aggs).where(F.col("copies") > 1)
+    repeated = store.groupBy("id").agg(F.count(F.lit(1)).alias("copies")).where("copies > 1").select(F.col("id").alias("_id"))
+    copies = store.join(saved(repeated, "repeated-ids"), F.col("id").eqNullSafe(F.col("_id")), "left_semi")
     agree = [
-        (F.col(f"_n_{c}") == 0)
-        | ((F.col(f"_n_{c}") == F.col("copies")) & F.col(f"_lo_{c}").eqNullSafe(F.col(f"_hi_{c}")))
+        (F.count(c) == 0) | ((F.count(c) == F.count(F.lit(1))) & F.min(c).eqNullSafe(F.max(c)))
         for c in content
     ]
-    shards = F.expr(f"filter(sequence(0, {MAX_MASK_SHARD}), i -> ((_mask >> i) & 1) = 1)")
-    return per_id.select(
-        "id", "copies", shards.alias("shards"), reduce(lambda a, b: a & b, agree).alias("same_content")
+    return copies.groupBy("id").agg(
+        F.count(F.lit(1)).alias("copies"),
+        F.array_sort(F.collect_set("shard")).alias("shards"),
+        reduce(lambda a, b: a & b, agree).alias("same_content"),
     )
 
 

@@ -31,7 +31,7 @@ from wattlake.functions.hashing import md5_shard
 from wattlake.functions.json_codec import decode_payload, decoded_lists
 from wattlake.operators.runs import percentiles
 from wattlake.functions.numbers import is_decimal_text, is_finite, is_non_finite_text, text_double, truncated_long
-from wattlake.session import checkpoint_root, spread
+from wattlake.session import checkpoint_root, saved, spread
 from wattlake.schema import (
     ARRIVAL_ORDER,
     INTEGER_FIELDS,
@@ -43,6 +43,7 @@ from wattlake.schema import (
     UNSIGNED_MAX,
 )
 
+ALREADY_STORED = "id already stored"
 STATUSES = ["stored", "missing_field", "invalid", "duplicate", "malformed"]
 
 
@@ -215,17 +216,33 @@ def reconciliation(outcomes: DataFrame) -> DataFrame:
     )
 
 
+def _among(store: DataFrame, ids: DataFrame) -> DataFrame:
+    """Those of `ids` that `store` holds, as `stored_id`.
+
+    The new ids are written first, so that a small batch is broadcast past the store,
+    which is then scanned once and not shuffled.
+    """
+    wanted = saved(ids.select(F.col("id").alias("stored_id")), "new-ids")
+    return store.join(wanted, F.col("id") == F.col("stored_id")).select("stored_id").distinct()
+
+
 def deduplicate_ids(messages: DataFrame, store: DataFrame) -> DataFrame:
     """(id, topic_partition, topic_offset) of first valid messages whose id is not stored."""
     candidates = classify(messages).where(F.col("check") == "candidate")
-    stored_ids = store.select("id").distinct()
-    return first_arrivals(candidates).join(stored_ids, "id", "left_anti")
-
-
-def new_readings(outcomes: DataFrame, store: DataFrame, shards: int = NUM_SHARDS) -> DataFrame:
-    """Stored-status readings whose id is not yet anywhere in `store`, placed by hash."""
-    stored_ids = store.select("id").distinct()
-    return accepted(outcomes, shards).join(stored_ids, "id", "left_anti")
+    firsts = saved(first_arrivals(candidates), "first-arrivals")
+    return firsts.join(_among(store, firsts), F.col("id") == F.col("stored_id"), "left_anti")
+
+
+def refuse_stored(outcomes: DataFrame, store: DataFrame) -> DataFrame:
+    """`outcomes`, where rows to be stored whose id `store` already holds become duplicates."""
+    checkpoint_root(outcomes.sparkSession)
+    outcomes = outcomes.checkpoint()
+    known = saved(_among(store, outcomes.where(F.col("status") == "stored")), "stored-ids")
+    joined = outcomes.join(known, F.col("id") == F.col("stored_id"), "left")
+    refused = (F.col("status") == "stored") & F.col("stored_id").isNotNull()
+    changed = {"status": F.when(refused, F.lit("duplicate")).otherwise(F.col("status")),
+               "reason": F.when(refused, F.lit(ALREADY_STORED)).otherwise(F.col("reason"))}
+    return joined.select(*[changed[c].alias(c) if c in changed else F.col(c) for c in outcomes.columns])
 
 
 def arrival_lag(messages: DataFrame) -> DataFrame:

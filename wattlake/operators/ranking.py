@@ -15,9 +15,9 @@ before they are used twice: two separate range exchanges would sample their boun
 independently and could place a row in different tasks.  The checkpoint also cuts
 the lineage, so a lost executor re-reads files instead of re-sorting.
 
-The per-(task, group) table is broadcast when its row count, measured on the
-checkpointed rows, is below `BROADCAST_ROWS`; otherwise it is joined with a
-shuffle on (task, group), which spreads a large group over its tasks.
+The per-(task, group) table is written before the join, so that Spark broadcasts it
+if it is small; otherwise it is joined with a shuffle on (task, group), which spreads
+a large group over its tasks.
 """
 
 from __future__ import annotations
@@ -27,10 +27,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wattlake.session import checkpoint_root, default_partitions
-
-# Largest per-(task, group) table that is broadcast to every task.
-BROADCAST_ROWS = 500_000
+from wattlake.session import checkpoint_root, default_partitions, saved
 
 
 def _null_safe_on(left: str, right: str, cols: list[str]) -> Column:
@@ -81,8 +78,7 @@ def rank_within(
         ).alias("_before"),
         F.sum("_n").over(by_group).alias(size_col),
     )
-    if per_task.count() <= BROADCAST_ROWS:
-        per_task = F.broadcast(per_task)
+    per_task = saved(per_task, "task-offsets")
     cond = F.col("_o._task") == F.col("_p._task")
     if group_cols:
         cond = cond & _null_safe_on("_o", "_p", group_cols)

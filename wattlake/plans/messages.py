@@ -11,7 +11,7 @@ from wattlake.schema import MESSAGE_KEY, NUM_SHARDS, READING_FIELDS, STORE_COLUM
 from wattlake.session import read_table, work_dir
 from wattlake.sources import topic
 from wattlake.sources.files import write_csv
-from wattlake.sources.store import append_batch, create_store, read_store
+from wattlake.sources.store import append_batch, create_store, new_batch_id, read_other_batches, read_store
 
 MESSAGES = "plug_messages"
 READINGS = "shard_readings"
@@ -56,11 +56,18 @@ def deduplicate_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def ingest_into_store(
-    outcomes: DataFrame, store_root: str, rejects_root: str, batch_id: str, shards: int = NUM_SHARDS
+    outcomes: DataFrame, store_root: str, rejects_root: str, batch_id: str, shards: int = NUM_SHARDS,
+    also: DataFrame | None = None,
 ) -> None:
-    """Append the stored readings of `outcomes` as one batch and quarantine the rest."""
+    """Append the new readings of `outcomes` as one batch and quarantine everything else.
+
+    Readings whose id another batch of the store holds, or the table `also`, are refused as
+    duplicates.
+    """
     spark = outcomes.sparkSession
     create_store(spark, store_root, shards)
+    held = read_other_batches(spark, store_root, batch_id).select("id")
+    outcomes = messages.refuse_stored(outcomes, held if also is None else held.unionByName(also.select("id")))
     append_batch(messages.accepted(outcomes, shards), store_root, batch_id)
     (
         messages.rejected(outcomes)
@@ -73,37 +80,34 @@ def ingest_into_store(
 
 
 def ingest_messages(
-    spark: SparkSession, tables_dir: str, out_dir: str | None = None, batch_id: str = "topic"
+    spark: SparkSession, tables_dir: str, out_dir: str | None = None, batch_id: str | None = None
 ) -> DataFrame:
-    """Batch ingest of the topic into a new shard store; returns the store read back.
+    """Batch ingest of the topic into the shard store `<out>/store`; returns the store read back.
 
-    Rejected messages go to `<out>/rejects`.  Rerunning with the same `out_dir` and
-    `batch_id` replaces the batch, so it adds no rows.
+    Messages that are not stored go to `<out>/rejects`.  Each run appends a batch of its own
+    and skips ids that are stored already, so the same messages add nothing.  A run that is
+    given the `batch_id` of a failed run replaces what that run left.
     """
-    out = out_dir or work_dir(spark, "ingest")
+    out, batch = out_dir or work_dir(spark, "ingest"), batch_id or new_batch_id("topic")
     outcomes = messages.ingest_outcomes(_messages(spark, tables_dir))
-    ingest_into_store(outcomes, f"{out}/store", f"{out}/rejects", batch_id)
+    ingest_into_store(outcomes, f"{out}/store", f"{out}/rejects", batch)
     return read_store(spark, f"{out}/store").select(*STORE_COLUMNS)
 
 
 def merge_new_readings(
-    spark: SparkSession, tables_dir: str, out_dir: str | None = None, batch_id: str = "merge"
+    spark: SparkSession, tables_dir: str, out_dir: str | None = None, batch_id: str | None = None
 ) -> DataFrame:
     """The store after adding first valid messages whose ids it does not hold.
 
     Existing rows are only read; the new readings are appended as one batch to the
-    store folder `<out>/store`, and messages refused as already stored are written
-    to `<out>/refused`.  The result is the existing rows plus the appended ones.
+    store folder `<out>/store`, and messages that are not added, those refused as already
+    stored included, are written to `<out>/rejects`.  The result is the existing rows plus
+    all appended ones.
     """
-    out = out_dir or work_dir(spark, "merge")
+    out, batch = out_dir or work_dir(spark, "merge"), batch_id or new_batch_id("merge")
     existing = _store(spark, tables_dir)
     outcomes = messages.ingest_outcomes(_messages(spark, tables_dir))
-    fresh = messages.new_readings(outcomes, existing)
-    create_store(spark, f"{out}/store")
-    append_batch(fresh, f"{out}/store", batch_id)
-    refused = outcomes.where(F.col("status") == "stored").join(existing.select("id").distinct(), "id", "left_semi")
-    refused.select(*MESSAGE_KEY, "payload", F.lit("duplicate").alias("status"),
-                   F.lit("id already stored").alias("reason")).write.mode("overwrite").parquet(f"{out}/refused/batch={batch_id}")
+    ingest_into_store(outcomes, f"{out}/store", f"{out}/rejects", batch, also=existing)
     added = read_store(spark, f"{out}/store").select(*STORE_COLUMNS)
     return existing.select(*STORE_COLUMNS).unionByName(added)
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from wattlake.operators import layout, storage
 from wattlake.schema import NUM_SHARDS, READING_FIELDS, STORE_COLUMNS
 from wattlake.session import read_table, work_dir
-from wattlake.sources.store import write_partitioned
+from wattlake.sources.store import read_store, write_partitioned
 
 READINGS = "shard_readings"
 
@@ -71,7 +71,7 @@ def reshard_by_hash(spark: SparkSession, tables_dir: str, out_dir: str | None =
     """
     out = out_dir or work_dir(spark, "resharded")
     write_partitioned(layout.reshard_by_hash(_store(spark, tables_dir), NUM_SHARDS), out, ["shard"])
-    return spark.read.parquet(out).select(*STORE_COLUMNS)
+    return read_store(spark, out).select(*STORE_COLUMNS)
 
 
 def split_contiguous(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -79,7 +79,7 @@ def split_contiguous(spark: SparkSession, tables_dir: str, out_dir: str | None =
     out = out_dir or work_dir(spark, "parts")
     parts = layout.split_contiguous(_store(spark, tables_dir), ["id", "shard"], NUM_SHARDS)
     write_partitioned(parts.select(*READING_FIELDS, "shard", "part"), out, ["part"])
-    return spark.read.parquet(out).select("id", "shard", F.col("part").cast("int"))
+    return spark.read.schema("id bigint, shard int, part int").parquet(out)
 
 
 STORAGE_STATISTICS_SQL = """

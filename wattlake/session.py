@@ -40,6 +40,17 @@ def work_dir(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark).rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def saved(df: DataFrame, name: str) -> DataFrame:
+    """`df` written to the shared working folder and read back.
+
+    This ends its lineage and makes its size known, so that the planner broadcasts it
+    only if it is small.
+    """
+    path = work_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 @contextlib.contextmanager
 def shuffle_partitions(spark: SparkSession, partitions: int | None) -> Iterator[None]:
     """Run a block with `spark.sql.shuffle.partitions` set, restoring it afterwards."""

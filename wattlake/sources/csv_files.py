@@ -17,7 +17,10 @@ from wattlake.operators.ranking import rank_within
 
 
 def read_csv_lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
-    """(file_name, line_no, line) for every physical line; line 0 is the header."""
+    """(file_name, line_no, line) for every physical line; line 0 is the header.
+
+    `file_name` is the whole path, so files of the same name in two folders stay apart.
+    """
     raw = spark.read.text(paths).select(
         F.col("_metadata.file_path").alias("file_path"),
         F.col("_metadata.file_block_start").alias("_block"),
@@ -26,7 +29,7 @@ def read_csv_lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     )
     ranked = rank_within(raw, ["file_path"], ["_block", "_seq"], rank_col="_rank", size_col="_lines")
     return ranked.select(
-        F.regexp_extract("file_path", r"([^/]*)$", 1).alias("file_name"),
+        F.col("file_path").alias("file_name"),
         (F.col("_rank") - 1).alias("line_no"),
         "line",
     )
