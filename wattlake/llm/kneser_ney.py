@@ -26,6 +26,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wattlake.llm.word_bpe import text_slices
 from wattlake.llm.words import word_chunks
 from wattlake.session import default_partitions, work_dir
 
@@ -33,6 +34,7 @@ END = xxhash.xxh64_intdigest(b"")  # the end of a text; no word is empty
 ROWS = "shard int, key bigint, n bigint"
 # What is kept per word: tokens after it; distinct words seen after it once, twice and more often; distinct words before it.
 FIELDS = 5
+HELD = 3_000_000
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 _LOW = np.uint64(32)
 
@@ -180,12 +182,24 @@ def _pair_keys(words: np.ndarray, lengths: np.ndarray, start: int) -> np.ndarray
 
 
 def _emit(count: Callable[[pa.Array], pa.RecordBatch]) -> Callable:
-    """Count something in every batch of texts."""
+    """Count something in slices of the texts, and sum the counts of up to HELD rows before they are sent."""
+
+    def summed(found: list[pa.RecordBatch]) -> pa.RecordBatch:
+        shard, key, n = (np.concatenate([f.column(c).to_numpy() for f in found]) for c in range(3))
+        order = np.argsort(key)
+        first = np.flatnonzero(np.concatenate([[True], np.diff(key[order]) != 0]))
+        return _rows(shard[order][first], key[order][first], np.add.reduceat(n[order], first))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: list[pa.RecordBatch] = []
         for batch in batches:
-            if batch.num_rows:
-                yield count(batch.column(0))
+            for part in text_slices(batch, 0):
+                held.append(count(part.column(0)))
+                if sum(h.num_rows for h in held) > HELD:
+                    yield summed(held)
+                    held = []
+        if held:
+            yield summed(held)
 
     return run
 
@@ -302,9 +316,7 @@ def score_texts(docs: DataFrame, model: NgramModel, id_col: str = "doc_id", text
     """
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if not batch.num_rows:
-                continue
+        for batch in (part for whole in batches for part in text_slices(whole, 1)):
             distinct, places, lengths = _batch_words(batch.column(1))
             word, count = model.find_words(distinct)
             base = np.log10((count + 0.1) / (model.tokens + 0.1 * (model.words + 1)))
