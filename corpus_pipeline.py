@@ -12,8 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from wattlake.llm import exact_dedup, language_id, mixing, simhash, word_bpe
-from wattlake.llm.rows import saved
-from wattlake.session import read_table
+from wattlake.session import read_table, saved
 
 
 def identified_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
