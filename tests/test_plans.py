@@ -32,11 +32,21 @@ def test_work_scan_reads_no_timestamp(readings):
 
 def test_aggregations_are_partial_hash_aggregates(readings):
     for df in [energy.average_load_per_plug(readings), energy.total_work_per_house(readings),
-               layout.cross_shard_duplicates(readings), storage.house_distribution(readings)]:
+               energy.dataset_counts(readings), storage.house_distribution(readings)]:
         plan = _plan(df)
         assert "HashAggregate" in plan and "SortAggregate" not in plan and "ObjectHashAggregate" not in plan
 
 
+def test_only_repeated_ids_are_compared(readings):
+    plan = _plan(layout.cross_shard_duplicates(readings))
+    assert "LeftSemi" in plan and plan.index("Exchange hashpartitioning") < plan.index("BroadcastHashJoin")
+
+
+def test_resharding_shuffles_and_sorts_once(readings):
+    plan = _plan(layout.reshard_by_hash(readings))
+    assert plan.count("Exchange hashpartitioning") == 1 and plan.count("+- Sort [") == 1
+
+
 def test_shard_counts_broadcast_the_five_row_side(readings):
     assert "BroadcastHashJoin" in _plan(storage.shard_statistics(readings))
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 from helpers import duckdb_rows, same_rows, spark_rows
+from pyspark.sql import functions as F
 
 from wattlake.operators import runs
 from wattlake.plans import runs as jobs
@@ -96,3 +97,14 @@ def test_matches_reference_sql(spark, sf_mid, name):
     got = spark_rows(getattr(jobs, name)(spark, sf_mid))
     want = duckdb_rows(getattr(jobs, name.upper() + "_SQL"), sf_mid, ["experiment_runs", "result_documents"])
     assert same_rows(got, want)
+
+
+def test_ties_are_spread_over_tasks(spark, monkeypatch):
+    monkeypatch.setattr(runs, "TIE_ROWS", 100)
+    same = spark.range(5000).selectExpr("'hot' AS experiment", "0.25D AS execution_time")
+    cdf = runs.empirical_cdf_of(same)
+    assert cdf.select(F.spark_partition_id()).distinct().count() > 1
+    assert sorted(r.rank for r in cdf.collect()) == list(range(1, 5001))
+    got = runs.summary_statistics(same).first()
+    assert (got.runs, got.mean, got.p90, got.p99) == (5000, 0.25, 0.25, 0.25)
+    assert runs.box_statistics_of(same).first().outliers == 0

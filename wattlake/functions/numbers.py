@@ -29,18 +29,13 @@ def is_non_finite_text(text: Column) -> Column:
 
 
 def truncated_long(text: Column) -> Column:
-    """Decimal text truncated toward zero as BIGINT; null if not a number or too large."""
-    t = F.trim(text)
-    mantissa = F.regexp_extract(t, r"^[+-]?([0-9]*)\.?([0-9]*)", 1)
-    digits = F.concat(mantissa, F.regexp_extract(t, r"^[+-]?[0-9]*\.([0-9]*)", 1))
-    exponent = F.regexp_extract(t, r"[eE]([+-]?[0-9]+)$", 1)
-    # Beyond 60 places either way the result is 0 or too large, so the exponent may be cut there.
-    shift = F.coalesce(exponent.try_cast("int"), F.when(exponent.startswith("-"), -60).otherwise(60))
-    point = F.length(mantissa) + F.least(F.lit(60), shift)
-    shifted = F.concat(F.regexp_extract(t, "^-", 0), F.rpad(digits, F.greatest(point, F.lit(0)), F.lit("0")))
-    whole = F.when(exponent != "", shifted).otherwise(F.substring_index(t, ".", 1))
-    whole = F.when(whole.isin("", "+", "-"), F.lit("0")).otherwise(whole)
-    return F.when(is_decimal_text(t), whole.try_cast("decimal(38,0)").try_cast("long"))
+    """Decimal text truncated toward zero as BIGINT; null if too large.
+
+    A fraction is cut from the text, so it is never rounded up, however long.  Text with
+    an exponent keeps 18 decimals before it is truncated.
+    """
+    whole_digit = F.regexp_replace(F.trim(text), r"^([+-]?)(?=\.)", "$10")  # `.5` is `0.5`
+    return F.regexp_replace(whole_digit, r"\.[0-9]*$", "").try_cast("decimal(38,18)").try_cast("long")
 
 
 def text_double(text: Column) -> Column:

@@ -14,7 +14,7 @@ share of all rows is pre-aggregated in every scan task before the shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wattlake.schema import LOAD, PLUG_KEY, WORK
@@ -25,11 +25,6 @@ def filter_measurement(readings: DataFrame, kind: int = LOAD) -> DataFrame:
     return readings.where(F.col("property") == F.lit(int(kind)))
 
 
-def _mean(value: Column) -> Column:
-    # sum / count over non-null values: null for an all-null group, exactly like avg.
-    return F.try_divide(F.sum(value), F.count(value)).cast("double")
-
-
 def average_load_per_plug(readings: DataFrame) -> DataFrame:
     """(house_id, household_id, plug_id, average_load) over load readings.
 
@@ -38,7 +33,7 @@ def average_load_per_plug(readings: DataFrame) -> DataFrame:
     return (
         filter_measurement(readings, LOAD)
         .groupBy(*PLUG_KEY)
-        .agg(_mean(F.col("value").cast("double")).alias("average_load"))
+        .agg(F.avg("value").alias("average_load"))
     )
 
 
@@ -71,15 +66,16 @@ def total_work_per_house(readings: DataFrame) -> DataFrame:
 def dataset_counts(readings: DataFrame) -> DataFrame:
     """One row: readings, load_plugs and work_houses.
 
-    Distinct keys are counted over structs so that a null key part is a value of
-    its own, which keeps the counts equal to the row counts of the two analyses.
+    Readings are reduced to one row per plug and kind, and then per house and kind,
+    before they are counted.  A null key part is a value of its own, which keeps the
+    counts equal to the row counts of the two analyses.
     """
-    plug = F.struct(*[F.col(c) for c in PLUG_KEY])
-    house = F.struct(F.col("house_id"))
-    return readings.agg(
-        F.count(F.lit(1)).alias("readings"),
-        F.count_distinct(F.when(F.col("property") == LOAD, plug)).alias("load_plugs"),
-        F.count_distinct(F.when(F.col("property") == WORK, house)).alias("work_houses"),
+    plugs = readings.groupBy(*PLUG_KEY, "property").agg(F.count(F.lit(1)).alias("n"))
+    houses = plugs.groupBy("house_id", "property").agg(F.sum("n").alias("n"), F.count(F.lit(1)).alias("plugs"))
+    return houses.agg(
+        F.coalesce(F.sum("n"), F.lit(0)).alias("readings"),
+        F.coalesce(F.sum(F.when(F.col("property") == LOAD, F.col("plugs"))), F.lit(0)).alias("load_plugs"),
+        F.count_if(F.col("property") == WORK).alias("work_houses"),
     )
 
 

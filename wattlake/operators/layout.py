@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wattlake.functions.hashing import md5_shard, random_shard
@@ -53,11 +53,9 @@ def shard_tables(store: DataFrame, shards: int = NUM_SHARDS) -> list[DataFrame]:
     return [store.where(F.col("shard") == i).select(*READING_FIELDS) for i in range(shards)]
 
 
-def label_shards(shard_frames: list[DataFrame]) -> DataFrame:
-    """Union of per-shard relations, each row labelled with its shard number."""
-    return union_shards(
-        [df.select(*READING_FIELDS, F.lit(i).cast("int").alias("shard")) for i, df in enumerate(shard_frames)]
-    )
+def label_shards(store: DataFrame, shards: int = NUM_SHARDS) -> DataFrame:
+    """The rows of shard 0 .. N-1 as one relation, each labelled with its shard number."""
+    return store.where(F.col("shard").between(0, shards - 1)).select(*READING_FIELDS, F.col("shard").cast("int").alias("shard"))
 
 
 def with_parallelism(df: DataFrame, input_partitions: int | None) -> DataFrame:
@@ -130,6 +128,11 @@ def cross_shard_duplicates(store: DataFrame) -> DataFrame:
 
 
 def reshard_by_hash(store: DataFrame, shards: int = NUM_SHARDS) -> DataFrame:
-    """One row per id (the copy in the lowest shard), placed by the id hash."""
-    kept = first_per_key(store.select(*READING_FIELDS, "shard"), ["id"], ["shard"])
+    """One row per id (the copy in the lowest shard), placed by the id hash.
+
+    An id has at most one row per shard, so a window over the id holds a few rows.
+    """
+    content = [c for c in READING_FIELDS if c != "id"]
+    copies = Window.partitionBy("id").orderBy("shard", *content)
+    kept = store.select(*READING_FIELDS, "shard", F.lag(F.lit(1)).over(copies).alias("_copy")).where("_copy IS NULL")
     return place_by_hash(kept, shards).select(*READING_FIELDS, "shard")

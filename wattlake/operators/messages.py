@@ -140,13 +140,14 @@ def validate_domain(decoded: DataFrame) -> DataFrame:
     return checked.select(*MESSAGE_KEY, F.col("reason").isNull().alias("valid"), "reason")
 
 
-def classify(messages: DataFrame) -> DataFrame:
+def classify(messages: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """Every message with `check` (the first failing check before deduplication),
     `reason` and the seven coerced reading columns.
 
-    `check` is one of malformed, missing_field, invalid or candidate.
+    `check` is one of malformed, missing_field, invalid or candidate.  `keep` names the
+    message columns to return; all by default.
     """
-    cols = messages.columns
+    cols = keep or messages.columns
     decoded = _with_numbers(decode_messages(messages, keep=cols, booleans=True))
     first = missing_field(F.col("missing"))
     staged = decoded.select("*", first.alias("_missing_field"), _domain_reason().alias("_domain"))
@@ -172,14 +173,16 @@ def first_arrivals(candidates: DataFrame) -> DataFrame:
     )
 
 
-def ingest_outcomes(messages: DataFrame, materialize: bool = True) -> DataFrame:
+def ingest_outcomes(messages: DataFrame, materialize: bool = True, keep: list[str] | None = None) -> DataFrame:
     """Every message with `status` and `reason` (null when stored), plus typed fields.
 
     The classified messages feed both the first-arrival aggregation and the final
     labels; with `materialize` they are checkpointed once, so the payload decoder
-    runs once per message and a lost executor does not decode again.
+    runs once per message and a lost executor does not decode again.  `keep` names the
+    message columns to carry, the arrival order among them; without the payload much less
+    is written.
     """
-    classified = classify(messages)
+    classified = classify(messages, keep)
     if materialize:
         checkpoint_root(messages.sparkSession)
         classified = classified.checkpoint(eager=True)
@@ -193,7 +196,7 @@ def ingest_outcomes(messages: DataFrame, materialize: bool = True) -> DataFrame:
     reason = F.when(F.col("check") != "candidate", F.col("reason")).when(
         F.col("_first").isNull(), F.lit("an earlier valid message has this id")
     )
-    return labelled.select(*messages.columns, status.alias("status"), reason.alias("reason"), *READING_FIELDS)
+    return labelled.select(*(keep or messages.columns), status.alias("status"), reason.alias("reason"), *READING_FIELDS)
 
 
 def accepted(outcomes: DataFrame, shards: int = NUM_SHARDS) -> DataFrame:

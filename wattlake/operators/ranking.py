@@ -89,3 +89,35 @@ def rank_within(
         rank.alias(rank_col),
         F.col(f"_p.{size_col}").alias(size_col),
     )
+
+
+def count_before(
+    df: DataFrame, group_cols: list[str], order_cols: list[str], count_col: str, before_col: str = "before", total_col: str = "group_rows"
+) -> DataFrame:
+    """Add the sum of `count_col` over earlier rows of the group, and over the whole group.
+
+    For rows that stand for several equal ones, this is where the first of them ranks,
+    counted from 0.  Like `rank_within`, it sorts a large group in many tasks.
+    """
+    keys = [F.col(c).asc_nulls_first() for c in group_cols + order_cols]
+    checkpoint_root(df.sparkSession)
+    ordered = (
+        df.repartitionByRange(default_partitions(df.sparkSession), *keys)
+        .sortWithinPartitions(*keys)
+        .withColumn("_pos", F.monotonically_increasing_id())
+        .withColumn("_task", F.shiftright(F.col("_pos"), 33))
+        .checkpoint()
+    )
+    earlier = (Window.unboundedPreceding, -1)
+    group = Window.partitionBy(*group_cols)
+    per_task = ordered.groupBy("_task", *group_cols).agg(F.sum(count_col).alias("_n")).select(
+        "_task", *group_cols, F.sum("_n").over(group).alias("_total"),
+        F.coalesce(F.sum("_n").over(group.orderBy("_task").rowsBetween(*earlier)), F.lit(0)).alias("_offset"),
+    )
+    in_task = F.sum(count_col).over(Window.partitionBy("_task", *group_cols).orderBy("_pos").rowsBetween(*earlier))
+    placed = ordered.withColumn("_within", F.coalesce(in_task, F.lit(0)))
+    on = (F.col("_o._task") == F.col("_p._task")) & _null_safe_on("_o", "_p", group_cols)
+    return placed.alias("_o").join(saved(per_task, "task-offsets").alias("_p"), on).select(
+        *[F.col(f"_o.`{c}`").alias(c) for c in df.columns],
+        (F.col("_offset") + F.col("_within")).alias(before_col), F.col("_total").alias(total_col),
+    )

@@ -9,10 +9,10 @@ per group (the experiment by default) over a value column, with:
   x_0 .. x_{n-1} and h = (n - 1) * p / 100, x_floor(h) + (h - floor(h)) * (x_ceil(h) - x_floor(h));
 * empirical CDF points i / n with distinct ranks for tied values.
 
-Exact percentiles need the value at a given rank.  Ranks come from `rank_within`,
-which range-partitions the values so that an experiment with a very large run
-history is sorted by many tasks; the values at the wanted ranks are then picked
-by a partial aggregation.  No group is ever held by one task.
+Exact percentiles need the value at a given rank.  Equal values are counted first, so
+that ties, however many, are one row; `count_before` then ranks the distinct values in
+many tasks, and the values at the wanted ranks are picked by a partial aggregation.  No
+group is ever held by one task.
 """
 
 from __future__ import annotations
@@ -21,11 +21,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattlake.operators.joins import lookup_join
-from wattlake.operators.ranking import rank_within
+from wattlake.operators.ranking import count_before
 from wattlake.schema import RUN_SCHEMA, SUMMARY_FIELDS
+from wattlake.session import default_partitions
 
 SUMMARY_PERCENTILES = (90, 95, 99)
 BOX_PERCENTILES = (25, 50, 75)
+TIE_ROWS = 10_000
 
 
 def successful_runs(runs: DataFrame) -> DataFrame:
@@ -38,8 +40,10 @@ def timings(runs: DataFrame, group: str = "experiment", value: str = "execution_
     return successful_runs(runs).where(F.col(value).isNotNull()).select(group, F.col(value).cast("double").alias(value))
 
 
-def _ranked(values: DataFrame, group: str, value: str) -> DataFrame:
-    return rank_within(values.select(group, value), [group], [value], rank_col="_rank", size_col="_n")
+def _counted(values: DataFrame, group: str, value: str) -> DataFrame:
+    """(group, value, _c, _before, _n): each distinct value, how often it occurs, and how many are smaller."""
+    counts = values.groupBy(group, value).agg(F.count(F.lit(1)).alias("_c"))
+    return count_before(counts, [group], [value], "_c", "_before", "_n")
 
 
 def _at_rank_exprs(percentiles, value: str) -> list[Column]:
@@ -47,10 +51,9 @@ def _at_rank_exprs(percentiles, value: str) -> list[Column]:
     out = []
     for p in percentiles:
         h = (F.col("_n") - 1) * F.lit(p) / F.lit(100.0)
-        lo = F.floor(h) + 1
-        hi = F.ceil(h) + 1
-        out.append(F.max(F.when(F.col("_rank") == lo, F.col(value))).alias(f"_lo{p}"))
-        out.append(F.max(F.when(F.col("_rank") == hi, F.col(value))).alias(f"_hi{p}"))
+        for name, at in (("lo", F.floor(h)), ("hi", F.ceil(h))):
+            here = (F.col("_before") <= at) & (at < F.col("_before") + F.col("_c"))
+            out.append(F.max(F.when(here, F.col(value))).alias(f"_{name}{p}"))
         out.append(F.max(h - F.floor(h)).alias(f"_fr{p}"))
     return out
 
@@ -62,31 +65,19 @@ def _interpolated(p: int) -> Column:
 
 def percentiles(values: DataFrame, group: str, value: str, ps: tuple[int, ...], prefix: str = "p") -> DataFrame:
     """(group, n, prefix<p> ...) exact linear-interpolation percentiles per group."""
-    ranked = _ranked(values, group, value)
-    agg = ranked.groupBy(group).agg(F.count(F.lit(1)).alias("n"), *_at_rank_exprs(ps, value))
+    agg = _counted(values, group, value).groupBy(group).agg(F.max("_n").alias("n"), *_at_rank_exprs(ps, value))
     return agg.select(group, "n", *[_interpolated(p).alias(f"{prefix}{p}") for p in ps])
 
 
 def summary_statistics(values: DataFrame, group: str = "experiment", value: str = "execution_time") -> DataFrame:
     """(group, runs, mean, std_dev, min, max, p90, p95, p99) over the given values."""
-    ranked = _ranked(values, group, value)
     x = F.col(value)
-    agg = ranked.groupBy(group).agg(
-        F.count(F.lit(1)).alias("runs"),
-        F.avg(x).alias("mean"),
-        F.stddev_pop(x).alias("std_dev"),
-        F.min(x).alias("min"),
-        F.max(x).alias("max"),
-        *_at_rank_exprs(SUMMARY_PERCENTILES, value),
+    moments = values.groupBy(group).agg(
+        F.count(F.lit(1)).alias("runs"), F.avg(x).alias("mean"), F.stddev_pop(x).alias("std_dev"), F.min(x).alias("min"), F.max(x).alias("max")
     )
-    return agg.select(
-        group,
-        F.col("runs").cast("long"),
-        "mean",
-        "std_dev",
-        "min",
-        "max",
-        *[_interpolated(p).alias(f"p{p}") for p in SUMMARY_PERCENTILES],
+    ranked = percentiles(values, group, value, SUMMARY_PERCENTILES).withColumnRenamed(group, "_group").drop("n")
+    return moments.join(ranked, F.col(group).eqNullSafe(F.col("_group"))).select(
+        group, F.col("runs").cast("long"), "mean", "std_dev", "min", "max", *[f"p{p}" for p in SUMMARY_PERCENTILES]
     )
 
 
@@ -101,8 +92,8 @@ def box_statistics_of(values: DataFrame, group: str = "experiment", value: str =
     Whiskers reach the furthest values within 1.5 IQR of the box; outliers are the
     values outside those fences.
     """
-    ranked = _ranked(values, group, value)
-    quart = ranked.groupBy(group).agg(*_at_rank_exprs(BOX_PERCENTILES, value)).select(
+    counted = _counted(values, group, value)
+    quart = counted.groupBy(group).agg(*_at_rank_exprs(BOX_PERCENTILES, value)).select(
         group,
         _interpolated(25).alias("q1"),
         _interpolated(50).alias("median"),
@@ -113,12 +104,12 @@ def box_statistics_of(values: DataFrame, group: str = "experiment", value: str =
     x = F.col(value)
     inside = (x >= F.col("_low")) & (x <= F.col("_high"))
     return (
-        lookup_join(ranked.select(group, value), fences, [group])
+        lookup_join(counted.select(group, value, "_c"), fences, [group])
         .groupBy(group, "q1", "median", "q3")
         .agg(
             F.min(F.when(x >= F.col("_low"), x)).alias("whisker_low"),
             F.max(F.when(x <= F.col("_high"), x)).alias("whisker_high"),
-            F.count_if(~inside).cast("long").alias("outliers"),
+            F.sum(F.when(inside, 0).otherwise(F.col("_c"))).cast("long").alias("outliers"),
         )
     )
 
@@ -128,13 +119,15 @@ def box_statistics(runs: DataFrame, group: str = "experiment", value: str = "exe
 
 
 def empirical_cdf_of(values: DataFrame, group: str = "experiment", value: str = "execution_time") -> DataFrame:
-    """(group, rank, value, cdf): the i-th smallest of n values gets i / n."""
-    ranked = _ranked(values, group, value)
-    return ranked.select(
-        group,
-        F.col("_rank").alias("rank"),
-        value,
-        (F.col("_rank") / F.col("_n")).cast("double").alias("cdf"),
+    """(group, rank, value, cdf): the i-th smallest of n values gets i / n.
+
+    A value that occurs very often is written out by many tasks, TIE_ROWS ranks at a time.
+    """
+    start, last = F.col("_start"), F.col("_before") + F.col("_c")
+    stretches = _counted(values, group, value).select("*", F.explode(F.sequence(F.col("_before") + 1, last, F.lit(TIE_ROWS))).alias("_start"))
+    ranks = F.sequence(start, F.least(start + TIE_ROWS - 1, last))
+    return stretches.repartition(default_partitions(values.sparkSession)).select(group, F.explode(ranks).alias("rank"), value, "_n").select(
+        group, "rank", value, (F.col("rank") / F.col("_n")).cast("double").alias("cdf")
     )
 
 

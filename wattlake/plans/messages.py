@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from wattlake.functions.json_codec import encode_reading
 from wattlake.operators import energy, messages
-from wattlake.schema import MESSAGE_KEY, NUM_SHARDS, READING_FIELDS, STORE_COLUMNS
+from wattlake.schema import ARRIVAL_ORDER, MESSAGE_KEY, NUM_SHARDS, READING_FIELDS, STORE_COLUMNS
 from wattlake.session import read_table, work_dir
 from wattlake.sources import topic
 from wattlake.sources.files import write_csv
@@ -42,12 +42,12 @@ def validate_domain(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def ingest_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Status and reason of every message."""
-    return messages.ingest_outcomes(_messages(spark, tables_dir)).select(*MESSAGE_KEY, "status", "reason")
+    return messages.ingest_outcomes(_messages(spark, tables_dir), keep=ARRIVAL_ORDER).select(*MESSAGE_KEY, "status", "reason")
 
 
 def ingest_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Messages per ingest status, all five listed."""
-    return messages.reconciliation(messages.ingest_outcomes(_messages(spark, tables_dir)))
+    return messages.reconciliation(messages.ingest_outcomes(_messages(spark, tables_dir), keep=ARRIVAL_ORDER))
 
 
 def deduplicate_ids(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -54,8 +54,7 @@ def assign_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def read_shards(spark: SparkSession, tables_dir: str, input_partitions: int | None = None) -> DataFrame:
     """The shard tables read as one relation labelled by shard, copies kept."""
-    tables = layout.shard_tables(_store(spark, tables_dir), NUM_SHARDS)
-    return layout.with_parallelism(layout.label_shards(tables), input_partitions)
+    return layout.with_parallelism(layout.label_shards(_store(spark, tables_dir), NUM_SHARDS), input_partitions)
 
 
 def union_shards(spark: SparkSession, tables_dir: str) -> DataFrame:

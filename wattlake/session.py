@@ -5,13 +5,30 @@ from __future__ import annotations
 import contextlib
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 
 
+_SOURCES: dict[str, Callable[[SparkSession], DataFrame]] = {}
+
+
+@contextlib.contextmanager
+def table_sources(sources: dict[str, Callable[[SparkSession], DataFrame]]) -> Iterator[None]:
+    """Run a block in which the named tables are read by their own functions."""
+    before = dict(_SOURCES)
+    _SOURCES.update(sources)
+    try:
+        yield
+    finally:
+        _SOURCES.clear()
+        _SOURCES.update(before)
+
+
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """Read table `name` from a folder that holds one `<name>.parquet` per table."""
+    """Table `name`: from its own source if it has one, else `<tables_dir>/<name>.parquet`."""
+    if name in _SOURCES:
+        return _SOURCES[name](spark)
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from wattlake.schema import NUM_SHARDS, READING_FIELDS, READING_SCHEMA, UNSIGNED_MAX, shard_table_name
-from wattlake.operators.layout import label_shards
+from wattlake.operators.layout import union_shards
 
 
 def widen_readings(df: DataFrame) -> DataFrame:
@@ -56,7 +56,8 @@ def read_jdbc_shard(spark: SparkSession, url: str, shard: int, properties: dict[
 def read_jdbc_shards(spark: SparkSession, url: str, properties: dict[str, str] | None = None,
                      shards: int = NUM_SHARDS, slices: int | None = None) -> DataFrame:
     """All shard tables as one relation labelled by shard; copies of an id kept."""
-    return label_shards([read_jdbc_shard(spark, url, i, properties, slices) for i in range(shards)])
+    tables = [read_jdbc_shard(spark, url, i, properties, slices) for i in range(shards)]
+    return union_shards([table.withColumn("shard", F.lit(i)) for i, table in enumerate(tables)])
 
 
 def write_jdbc_shards(readings: DataFrame, url: str, properties: dict[str, str] | None = None,
