@@ -1,6 +1,7 @@
 import os
 import random
 
+import pyarrow as pa
 import pytest
 from pyarrow import orc
 from tokenizers import Tokenizer
@@ -15,14 +16,14 @@ def library():
     return Tokenizer.from_file(PATH)
 
 
-def test_pieces_encode_like_whole_texts(library, monkeypatch):
+def test_pieces_encode_like_whole_texts(library):
     draw = random.Random(3)
     parts = ["a", "B", " ", "  ", "\n", "\t", "\x1c", "'s", "1", "é", "<|endoftext|>", ".", "x y"]
     texts = ["".join(draw.choice(parts) for _ in range(draw.randrange(30))) for _ in range(3000)]
     want = [library.encode(t, add_special_tokens=False).ids for t in texts]
-    assert [i.tolist() for i in PieceEncoder(PATH).encode_batch(texts)] == want
-    monkeypatch.setattr("wattlake.llm.token_orc.CHUNK", 5)
-    assert [i.tolist() for i in PieceEncoder(PATH, cached_pieces=9).encode_batch(texts)] == want
+    assert PieceEncoder(PATH).encode_batch(pa.array(texts)).to_pylist() == want
+    small = PieceEncoder(PATH, cached_pieces=9)
+    assert [small.encode_batch(pa.array([t]))[0].as_py() for t in texts[:300]] == want[:300]
 
 
 def test_round_trip(spark, odd_docs, prose, library, tmp_out):

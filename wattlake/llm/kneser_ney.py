@@ -22,12 +22,13 @@ from urllib.parse import unquote, urlparse
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wattlake.llm.word_bpe import text_slices
-from wattlake.llm.words import word_chunks
+from wattlake.llm.words import distinct_words
 from wattlake.session import default_partitions, work_dir
 
 END = xxhash.xxh64_intdigest(b"")  # the end of a text; no word is empty
@@ -39,12 +40,6 @@ _ODD = np.uint64(0x9E3779B97F4A7C15)
 _LOW = np.uint64(32)
 
 
-def text_hashes(text: str | None) -> np.ndarray:
-    """Hashes of a text's words, A-Z lower-cased, and of its end."""
-    hashes = [np.array([xxhash.xxh64_intdigest(w) for w in words], np.uint64) for words in word_chunks((text or "").encode().lower())]
-    return np.concatenate([*hashes, np.array([END], np.uint64)])
-
-
 def _deal(hashes: np.ndarray, shards: int) -> np.ndarray:
     """Spread 64-bit hashes evenly over the shards, in hash order."""
     return ((hashes >> _LOW) * np.uint64(shards) >> _LOW).astype(np.int32)
@@ -168,10 +163,15 @@ class NgramModel:
 
 
 def _batch_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """A batch's distinct word hashes, each token's place among them, and the tokens per text."""
-    found = [text_hashes(t.as_py()) for t in texts]
-    distinct, places = np.unique(np.concatenate(found), return_inverse=True)
-    return distinct, places, np.array([len(f) for f in found])
+    """Hashes of a batch's distinct words, each token's place among them, and the tokens per text.
+
+    A-Z is lower-cased, and every text has its end as its last token.
+    """
+    words, places, lengths = distinct_words(pc.ascii_lower(texts))
+    used = np.bincount(places, minlength=len(words)) > 0
+    hashes = np.array([*(xxhash.xxh64_intdigest(w) for w, u in zip(words, used) if u), END], np.uint64)
+    places = np.insert((np.cumsum(used) - 1)[places], np.cumsum(lengths), len(hashes) - 1)
+    return hashes, places, lengths + 1
 
 
 def _pair_keys(words: np.ndarray, lengths: np.ndarray, start: int) -> np.ndarray:

@@ -13,6 +13,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from wattlake.llm import (
     embedding_dedup, exact_dedup, kneser_ney, language_id, license_scan, mixing, secret_scan, simhash, token_orc, word_bpe,
@@ -86,7 +87,7 @@ def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-@F.arrow_udf("bigint")
+@F.arrow_udf(T.LongType())
 def _ids_crc32(ids: pa.Array) -> pa.Array:
     """CRC-32 of token ids as little-endian unsigned 32-bit integers."""
     flat, ends = np.asarray(ids.flatten()).astype("<u4"), np.cumsum(np.asarray(ids.value_lengths().fill_null(0)))

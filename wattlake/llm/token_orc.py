@@ -5,8 +5,8 @@ parallel by stripe.  Row indexes and Bloom filters on `doc_id` let a reader that
 a few documents skip all other stripes.
 
 Texts are encoded by the `tokenizers` library.  A byte-level vocabulary never joins
-characters across a space that follows another character, so texts are cut there and
-each distinct piece is encoded once.
+characters across a space that follows another character, nor letters with punctuation
+after them, so texts are cut there and each distinct piece is encoded once.
 """
 
 from __future__ import annotations
@@ -18,17 +18,21 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wattlake.llm.rows import text_key
 from wattlake.llm.word_bpe import ragged, text_slices
+from wattlake.llm.words import distinct_pieces
 from wattlake.session import default_partitions
 
-CHUNK = 1 << 22
 _CUT = re.compile(r"(?<=\S) ")
-_SPACES = re.compile(r"\s ")
+_SPACE = re.compile(r"\s")
+_SPACES = r"[\s\x0b\x1c-\x1f\x85\p{Z}] "
+# Marks that may follow a word; the apostrophe can belong to it.
+_MARKS = "!\"#$%&()*+,-./:;<=>?@[\\]^_`{|}~"
 
 
 class PieceEncoder:
@@ -41,53 +45,81 @@ class PieceEncoder:
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
+        self.line_break = self._encoded(["\n"])[0][0]
         self.cached_pieces = cached_pieces
         self._forget()
 
     def _forget(self) -> None:
-        self.known: dict[str, int] = {}
+        self.known: dict[bytes, int] = {}
         self.starts, self.lengths, self.ids = np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.int32)
 
     def _encoded(self, texts: list[str]) -> list[list[int]]:
         return [e.ids for e in self.tokenizer.encode_batch(texts, add_special_tokens=False)]
 
-    def _learn(self, pieces: list[str]) -> None:
-        found = self._encoded([" " + p for p in pieces])
-        lengths = np.fromiter(map(len, found), np.int64, len(found))
+    def _encoded_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of words without white space, each with a space before it, and how many each has.
+
+        They are encoded a hundred at a time, one per line: a line break between a mark or
+        letter and a space is always a token of its own.
+        """
+        lines = ["\n".join(" " + w for w in words[at : at + 100]) + "\n" for at in range(0, len(words), 100)]
+        ids = np.fromiter((i for found in self._encoded(lines) for i in found), np.int32)
+        breaks = ids == self.line_break
+        return ids[~breaks], np.diff(np.flatnonzero(breaks), prepend=-1) - 1
+
+    def _learn(self, pieces: list[bytes]) -> None:
+        """Encode pieces not seen before: words and the marks after them apart, odd pieces as they are."""
+        texts = [p.decode() for p in pieces]
+        words = [t.rstrip(_MARKS) for t in texts]
+        words = [w if w.isalpha() else t for w, t in zip(words, texts)]
+        marks = [t[len(w) :] for w, t in zip(words, texts)]
+        odd = list({w for w in words if not w or _SPACE.search(w)})
+        plain, tails = list(set(words).difference(odd)), list(set(marks))
+        ids, lengths = self._encoded_words(plain)
+        others = self._encoded([" " + w for w in odd] + tails)
+        ids = np.concatenate([ids, np.array([i for found in others for i in found], np.int32)])
+        lengths = np.concatenate([lengths, np.fromiter(map(len, others), np.int64, len(others))])
+        starts = np.cumsum(lengths) - lengths
+        word = {w: i for i, w in enumerate(plain + odd)}
+        mark = {m: i + len(word) for i, m in enumerate(tails)}
+        parts = np.array([[word[w], mark[m]] for w, m in zip(words, marks)])
+        found = lengths[parts].sum(axis=1)
         self.known.update(zip(pieces, range(len(self.known), len(self.known) + len(pieces))))
-        self.starts = np.concatenate([self.starts, len(self.ids) + np.cumsum(lengths) - lengths])
-        self.lengths = np.concatenate([self.lengths, lengths])
-        self.ids = np.concatenate([self.ids, np.array([i for ids in found for i in ids], np.int32)])
-
-    def encode_batch(self, texts: list[str | None]) -> list[np.ndarray]:
-        """Ids of each text; null and empty texts have none."""
-        pieces = [[_pieces(chunk) for chunk in _chunks(text or "")] for text in texts]
-        new = {p for chunks in pieces for chunk in chunks for p in chunk[1:]}
-        if len(self.known) + len(new) > self.cached_pieces:
+        self.starts = np.concatenate([self.starts, len(self.ids) + np.cumsum(found) - found])
+        self.lengths = np.concatenate([self.lengths, found])
+        self.ids = np.concatenate([self.ids, ids[ragged(starts[parts.ravel()], lengths[parts.ravel()])]])
+
+    def encode_batch(self, texts: pa.Array, end: tuple[int, ...] = ()) -> pa.ListArray:
+        """Ids of each whole text, followed by those of `end`; null and empty texts have no others."""
+        texts = pc.fill_null(texts, "")
+        # A space after white space is not a place to cut; those texts are cut by pattern.
+        spaced = np.flatnonzero(np.asarray(pc.match_substring_regex(texts, _SPACES)))
+        lists = pc.split_pattern(texts, " ")
+        if len(spaced):
+            found = lists.to_pylist()
+            for i in spaced:
+                found[i] = _CUT.split(texts[i].as_py())
+            lists = pa.array(found, pa.list_(pa.string()))
+        pieces, places, lengths = distinct_pieces(lists)
+        if len(self.known) > self.cached_pieces:
             self._forget()
-        self._learn(list(new.difference(self.known)))
-        heads = iter(self._encoded([chunk[0] for chunks in pieces for chunk in chunks]))
-        return [np.concatenate([np.zeros(0, np.int32), *(part for chunk in chunks for part in (np.array(next(heads), np.int32), self._ids(chunk[1:])))])
-                for chunks in pieces]
-
-    def _ids(self, pieces: list[str]) -> np.ndarray:
-        at = np.fromiter(map(self.known.__getitem__, pieces), np.int64, len(pieces))
-        return self.ids[ragged(self.starts[at], self.lengths[at])]
-
-
-def _chunks(text: str) -> Iterator[str]:
-    """A text in parts of about CHUNK characters; each but the first begins with the space it is cut at."""
-    at = 0
-    while at < len(text):
-        cut = _CUT.search(text, at + CHUNK)
-        end = cut.start() if cut else len(text)
-        yield text[at:end]
-        at = end
-
-
-def _pieces(text: str) -> list[str]:
-    """The text cut at each space that follows another character; the space is left out."""
-    return _CUT.split(text) if text[:1] == " " or _SPACES.search(text) else text.split(" ")
+        new = [p for p in pieces if p not in self.known]
+        if new:
+            self._learn(new)
+        at = np.fromiter(map(self.known.__getitem__, pieces), np.int64, len(pieces))[places]
+        # The first piece of a text has no space before it.
+        heads = np.cumsum(lengths) - lengths
+        first = self._encoded([pieces[i].decode() for i in places[heads]])
+        head_lengths = np.fromiter(map(len, first), np.int64, len(first))
+        table = np.concatenate([self.ids, np.array([i for ids in first for i in ids] + list(end), np.int32)])
+        starts, counts = self.starts[at], self.lengths[at]
+        starts[heads], counts[heads] = len(self.ids) + np.cumsum(head_lengths) - head_lengths, head_lengths
+        if end:
+            after = np.cumsum(lengths)
+            starts, counts = np.insert(starts, after, len(table) - len(end)), np.insert(counts, after, len(end))
+            lengths = lengths + 1
+        ends = np.concatenate([[0], np.cumsum(counts)])[np.concatenate([[0], np.cumsum(lengths)])]
+        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(table[ragged(starts, counts)]))
 
 
 @lru_cache(maxsize=2)
@@ -110,12 +142,12 @@ def write_token_files(
         encoder, part, first = _encoder(vocabulary), TaskContext.get().partitionId(), 0
         for whole in batches:
             for batch in text_slices(whole, 1):
-                ids = [np.append(i, np.int32(end_id)) for i in encoder.encode_batch(batch.column(1).to_pylist())]
-                lengths = np.array([len(i) for i in ids], np.int64)
+                ids = encoder.encode_batch(batch.column(1), (end_id,))
+                lengths = np.asarray(ids.value_lengths()).astype(np.int64)
                 firsts = first + np.cumsum(lengths) - lengths
                 first += int(lengths.sum())
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0), pa.array([part] * len(ids), pa.int32()), pa.array(firsts), pa.array(lengths), pa.array(ids, pa.list_(pa.int32()))],
+                    [batch.column(0), pa.array([part] * len(ids), pa.int32()), pa.array(firsts), pa.array(lengths), ids],
                     ["doc_id", "part", "first", "n_tokens", "ids"])
 
     rows = docs.select(F.col(f"`{id_col}`").alias("doc_id"), F.col(f"`{text_col}`").alias("text")).withColumn("key", text_key(F.col("text")))

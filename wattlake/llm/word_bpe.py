@@ -24,7 +24,7 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wattlake.llm.words import word_chunks
+from wattlake.llm.words import distinct_words
 
 SHORT = 32  # bytes of a word that is encoded in the matrix
 NO_RANK = np.int32(2**31 - 1)
@@ -199,28 +199,23 @@ class WordBPE:
         self.known.update(zip(words, range(len(self.known), len(self.known) + len(words))))
         self.starts = np.concatenate([self.starts, len(self.ids) + np.cumsum(counts) - counts])
         self.lengths = np.concatenate([self.lengths, counts])
-        self.ids = np.concatenate([self.ids, *runs]).astype(np.int32)
+        self.ids = np.concatenate([self.ids, *runs], dtype=np.int32)
 
-    def _word_ids(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-        """Ids of all the words, and how many each word has."""
+    def encode_batch(self, texts: pa.Array) -> list[np.ndarray]:
+        """Token ids of each whole text; null and blank texts have none."""
+        words, places, lengths = distinct_words(texts)
         if len(self.known) > self.cached_words:
             self._forget()
-        new = list(set(words).difference(self.known))
+        new = [w for w in words if w not in self.known]
         if new:
             self._learn(new)
-        at = np.fromiter(map(self.known.__getitem__, words), np.int64, len(words))
-        return self.ids[ragged(self.starts[at], self.lengths[at])], self.lengths[at]
+        at = np.fromiter(map(self.known.__getitem__, words), np.int64, len(words))[places]
+        ids = self.ids[ragged(self.starts[at], self.lengths[at])]
+        ends = np.concatenate([[0], np.cumsum(self.lengths[at])])[np.cumsum(lengths)]
+        return np.split(ids, ends[:-1])
 
     def encode(self, text: str | None) -> np.ndarray:
-        """Token ids of a whole text; null and blank texts have none."""
-        return np.concatenate([np.zeros(0, np.int32), *(self._word_ids(words)[0] for words in word_chunks((text or "").encode()))])
-
-    def encode_batch(self, texts: list[str | None]) -> list[np.ndarray]:
-        """`encode` for texts that are small enough to take together."""
-        words = [(text or "").encode().split() for text in texts]
-        ids, lengths = self._word_ids([w for found in words for w in found])
-        ends = np.concatenate([[0], np.cumsum(lengths)])[np.cumsum([len(found) for found in words], dtype=np.int64)]
-        return np.split(ids, ends[:-1])
+        return self.encode_batch(pa.array([text], pa.string()))[0]
 
     def decode(self, ids: np.ndarray) -> str:
         """The tokens' strings, separated by spaces, as the vocabulary's own library decodes them."""
@@ -255,8 +250,7 @@ def encode_and_decode(docs: DataFrame, vocabulary: str, id_col: str = "doc_id",
         codec = _codec(vocabulary)
         for whole in batches:
             for batch in text_slices(whole, 1):
-                texts = batch.column(1).to_pylist()
-                ids = codec.encode_batch(texts) if len(texts) > 1 else [codec.encode(texts[0])]
+                ids = codec.encode_batch(batch.column(1))
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0), pa.array(ids, pa.list_(pa.int32())), pa.array([codec.decode(i) for i in ids], pa.string())],
                     ["row_id", "ids", "decoded"])

@@ -1,18 +1,23 @@
-"""Words of UTF-8 text, separated by ASCII white space, in pieces of bounded size."""
+"""Split batches of texts into pieces and number the distinct ones, inside Arrow."""
 
 from __future__ import annotations
 
-import re
-from collections.abc import Iterator
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
-_SPACE = re.compile(rb"[\x20\x09-\x0d]")
 
+def distinct_pieces(lists: pa.ListArray) -> tuple[list[bytes], np.ndarray, np.ndarray]:
+    """The distinct strings of all lists, each string's place among them, and the length of each list."""
+    coded = lists.flatten().cast(pa.binary()).dictionary_encode()
+    return coded.dictionary.to_pylist(), np.asarray(coded.indices), np.asarray(lists.value_lengths()).astype(np.int64)
 
-def word_chunks(data: bytes, size: int = 4 << 20) -> Iterator[list[bytes]]:
-    """The words of `data` in order, in lists that cover about `size` bytes each."""
-    at = 0
-    while at < len(data):
-        cut = _SPACE.search(data, at + size)
-        end = cut.start() if cut else len(data)
-        yield data[at:end].split()
-        at = end
+
+def distinct_words(texts: pa.Array) -> tuple[list[bytes], np.ndarray, np.ndarray]:
+    """`distinct_pieces` of the texts' words, which ASCII white space separates; null has none."""
+    words, places, lengths = distinct_pieces(pc.ascii_split_whitespace(pc.fill_null(texts, "")))
+    if b"" in words:  # left where a text starts or ends with white space
+        blank = places == words.index(b"")
+        lengths -= np.bincount(np.repeat(np.arange(len(lengths)), lengths)[blank], minlength=len(lengths))
+        places = places[~blank]
+    return words, places, lengths
