@@ -83,3 +83,12 @@ def test_reports_are_sorted_and_round_trip(spark, sf_mid, tmp_out):
     for path in glob.glob(f"{out}/part-*.csv"):
         with open(path, encoding="utf-8") as fh:
             assert fh.readline().strip() == "house_id,household_id,plug_id,average_load"
+
+
+def test_daily_energy_across_days_resets_and_copies(spark):
+    # Made-up counters of one plug: 5, 7, a reset to 1, then 4; the next day 6.
+    day = 86400
+    rows = [(i, t, v, 0, 1, 1, 1) for i, (t, v) in enumerate([(1, 5.0), (2, 7.0), (3, 1.0), (3, 1.0), (4, 4.0), (day + 1, 6.0)])]
+    rows += [(9, 5, None, 0, 1, 1, 1), (10, 5, 3.0, 1, 1, 1, 1), (11, 5, 3.0, 0, None, 1, 1)]
+    got = energy.daily_energy(spark.createDataFrame(rows, READING_SCHEMA)).orderBy("day").collect()
+    assert [(r.house_id, str(r.day), r.energy_kwh) for r in got] == [(1, "1970-01-01", 6.0), (1, "1970-01-02", 2.0)]

@@ -14,7 +14,7 @@ share of all rows is pre-aggregated in every scan task before the shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wattlake.schema import LOAD, PLUG_KEY, WORK
@@ -63,6 +63,31 @@ def total_work_per_house(readings: DataFrame) -> DataFrame:
     return plugs.groupBy("house_id").agg(F.sum("latest_work").alias("total_work"))
 
 
+def daily_energy(readings: DataFrame) -> DataFrame:
+    """(house_id, day, energy_kwh): what each house used per UTC day, from its work counters.
+
+    A reading adds its value minus the plug's previous one or, after a counter reset, its own
+    value; a plug's first reading adds 0.  Readings with a null are left out.  Rows are
+    ordered per plug and day, and days are joined up by their first and last reading, so a
+    plug with a long history is spread over as many tasks as it has days.
+    """
+    work = filter_measurement(readings, WORK).dropna(subset=["timestamp", "value", *PLUG_KEY])
+    day = F.date_from_unix_date(F.floor(F.col("timestamp") / 86400).cast("int"))
+    work = work.select(*PLUG_KEY, day.alias("day"), "timestamp", "value")
+
+    def added(value: Column, before: Column) -> Column:
+        return F.when(before.isNull(), 0.0).when(value < before, value).otherwise(value - before)
+
+    in_day = Window.partitionBy(*PLUG_KEY, "day").orderBy("timestamp", "value")
+    reading = F.struct("timestamp", "value")
+    days = work.withColumn("added", added(F.col("value"), F.lag("value").over(in_day))).groupBy(*PLUG_KEY, "day").agg(
+        F.sum("added").alias("added"), F.min(reading).alias("first"), F.max(reading).alias("last")
+    )
+    last = F.lag("last.value").over(Window.partitionBy(*PLUG_KEY).orderBy("day"))
+    overnight = days.withColumn("overnight", added(F.col("first.value"), last))
+    return overnight.groupBy("house_id", "day").agg(F.sum(F.col("added") + F.col("overnight")).alias("energy_kwh"))
+
+
 def dataset_counts(readings: DataFrame) -> DataFrame:
     """One row: readings, load_plugs and work_houses.
 

@@ -17,7 +17,7 @@ group is ever held by one task.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wattlake.operators.joins import lookup_join
@@ -135,6 +135,24 @@ def empirical_cdf(runs: DataFrame, group: str = "experiment", value: str = "exec
     return empirical_cdf_of(timings(runs, group, value), group, value)
 
 
+def run_history(timings: DataFrame) -> DataFrame:
+    """Per result file its run times, and how their mean changed since the experiment's previous session.
+
+    `timings` has file_name, experiment, execution_time, M and R.  A session is the file's
+    folder; sessions follow each other in text order.
+    """
+    files = timings.groupBy("file_name", "experiment", "M", "R").agg(
+        F.count(F.lit(1)).alias("runs"), F.avg("execution_time").alias("mean_s")
+    )
+    p95 = percentiles(timings, "file_name", "execution_time", (95,)).select("file_name", F.col("p95").alias("p95_s"))
+    sessions = files.join(p95, "file_name").withColumn("session", F.regexp_extract("file_name", "^(.*)/[^/]*$", 1))
+    before = Window.partitionBy("experiment").orderBy("session")
+    return sessions.select(
+        "experiment", "session", "M", "R", "runs", "mean_s", "p95_s", F.lag("session").over(before).alias("previous_session"),
+        F.try_divide("mean_s", F.lag("mean_s").over(before)).alias("ratio"),
+    )
+
+
 def metric_comparison(summary: DataFrame, group: str = "experiment") -> DataFrame:
     """Long form (group, metric, seconds) of mean, p90, p95 and p99."""
     return summary.unpivot([group], ["mean", "p90", "p95", "p99"], "metric", "seconds")

@@ -30,6 +30,9 @@ AVERAGE_LOAD_SCHEMA = T.StructType(
 TOTAL_WORK_SCHEMA = T.StructType(
     [T.StructField("house_id", T.LongType()), T.StructField("total_work", T.DoubleType())]
 )
+DAILY_ENERGY_SCHEMA = T.StructType(
+    [T.StructField("house_id", T.LongType()), T.StructField("day", T.DateType()), T.StructField("energy_kwh", T.DoubleType())]
+)
 
 
 def _readings(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -81,6 +84,22 @@ def total_work_report(spark: SparkSession, tables_dir: str, out_dir: str | None
 
 
 # Reference SQL (DuckDB dialect) over the same tables registered as views.
+def daily_energy_report(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Energy used per house and day, written as CSV in that order."""
+    out = out_dir or work_dir(spark, "daily_energy")
+    write_csv(energy.sort_by_key(energy.daily_energy(_readings(spark, tables_dir)), ["house_id", "day"]), out)
+    return energy.sort_by_key(read_csv(spark, out, DAILY_ENERGY_SCHEMA), ["house_id", "day"])
+
+
+DAILY_ENERGY_REPORT_SQL = """
+WITH w AS (SELECT *, lag(value) OVER (PARTITION BY house_id, household_id, plug_id ORDER BY timestamp, value) AS before
+           FROM shard_readings WHERE property = 0 AND timestamp IS NOT NULL AND value IS NOT NULL
+             AND house_id IS NOT NULL AND household_id IS NOT NULL AND plug_id IS NOT NULL)
+SELECT house_id, DATE '1970-01-01' + (timestamp // 86400)::INT AS day,
+       sum(CASE WHEN before IS NULL THEN 0 WHEN value < before THEN value ELSE value - before END) AS energy_kwh
+FROM w GROUP BY ALL
+"""
+
 AVERAGE_LOAD_PER_PLUG_SQL = """
 SELECT house_id, household_id, plug_id, sum(value) / count(value) AS average_load
 FROM shard_readings WHERE property = 1

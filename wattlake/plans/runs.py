@@ -100,6 +100,13 @@ def run_analysis_report(spark: SparkSession, tables_dir: str, out_dir: str | Non
     return stats
 
 
+def run_history_report(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Run times per experiment and session, next to the session before, written as CSV."""
+    history = runs.run_history(_document_timings(spark, tables_dir)).orderBy("experiment", "session")
+    write_csv(history, out_dir or work_dir(spark, "run_history"))
+    return history
+
+
 def document_performance_table(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """The chart script's performance table from saved result files, as text."""
     out = out_dir or work_dir(spark, "performance_table")
@@ -176,6 +183,15 @@ READ_RUN_DOCUMENTS_SQL = (
     + "SELECT file_name, experiment, position, execution_time, coalesce(cm, pm) AS M, coalesce(cr, pr) AS R FROM timings"
 )
 
+RUN_HISTORY_REPORT_SQL = (
+    _DOCUMENT_TIMINGS
+    + """, f AS (SELECT experiment, regexp_extract(file_name, '^(.*)/[^/]*$', 1) AS session, coalesce(cm, pm) AS M, coalesce(cr, pr) AS R,
+                count(*) AS runs, avg(execution_time) AS mean_s, quantile_cont(execution_time, 0.95) AS p95_s
+         FROM timings GROUP BY ALL)
+SELECT *, lag(session) OVER w AS previous_session, mean_s / nullif(lag(mean_s) OVER w, 0) AS ratio
+FROM f WINDOW w AS (PARTITION BY experiment ORDER BY session)"""
+)
+
 DOCUMENT_CDF_SQL = (
     _DOCUMENT_TIMINGS
     + """SELECT experiment, row_number() OVER w AS rank, execution_time,
