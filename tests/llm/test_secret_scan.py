@@ -4,7 +4,7 @@ import random
 import re
 import string
 
-from wattlake.llm.secret_scan import KINDS, find_secrets, random_limits
+from wattlake.llm.secret_scan import KINDS, _with_battery, find_secrets, random_limits
 
 ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.I | re.A)
 
@@ -45,6 +45,21 @@ def test_limits_follow_the_bands():
     assert random_limits([*even, ("hex", 0, 0, 5000), ("hex", 0, 1, 400)], 0.05)["hex", 0] >= 0.1
 
 
+def test_copies_do_not_move_the_limits(spark):
+    draw = random.Random(1)
+    keys = ["".join(draw.choice(string.ascii_letters + string.digits) for _ in range(40)) for _ in range(300)]
+
+    def hits(texts):
+        docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+        return {s.hit for r in find_secrets(docs).collect() for s in r.spans if KINDS[s.kind] == "random"}
+
+    p = {r.hit: r.p for r in _with_battery(spark.createDataFrame([(k,) for k in keys], "hit string")).select("hit", "p").collect()}
+    copied = next(k for k in keys if 0.3 <= p[k] < 0.35)
+    once = hits(keys)
+    assert copied in once and len(once) > 280
+    assert hits(keys + [copied] * 3000) == once
+
+
 def test_odd_rows(odd_docs, no_docs):
     found = find_secrets(odd_docs).collect()
     assert len(found) == odd_docs.count() and not any(r.spans for r in found)

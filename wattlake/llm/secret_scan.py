@@ -10,7 +10,7 @@ prose, so that words and names fail all three.
 How small a p-value still counts as random is decided per alphabet and length band:
 random strings have p-values spread evenly, so the upper part of the band's p-values
 tells how many random strings to expect, and the limit is set where all but a small
-share of the strings above it are accounted for.  Short strings, which the tests tell
+share of the distinct strings above it are accounted for.  Short strings, which the tests tell
 apart less well, thus face a higher limit.  Everything is built-in expressions.
 """
 
@@ -132,7 +132,7 @@ def find_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
 
     Both are arrays of (start, kind, end, hit), positions in code points, ordered by start and
     kind; a kind is its place in KINDS.  `known` has the spans of known forms, `spans` also the
-    random strings outside them, of which about `share` may be ordinary text.  Null and empty
+    random strings outside them; about `share` of the distinct ones may be ordinary text.  Null and empty
     texts have none.  An empty table gives an empty result.
     """
     checkpoint_root(docs.sparkSession)
@@ -150,7 +150,9 @@ def find_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
         "row", "c", "alphabet", _band(F.col("n")).alias("band"), "p"
     ).checkpoint()
     bins = F.least(F.floor(F.col("p") * BINS), F.lit(BINS - 1)).cast("int")
-    counts = tested.groupBy("alphabet", "band", bins.alias("bin")).count().collect()  # at most one row per alphabet, band and bin
+    # Each string counts once, however often it is copied: copies say nothing about how p-values are spread.
+    distinct = tested.select("alphabet", "band", bins.alias("bin"), "c.hit").distinct()
+    counts = distinct.groupBy("alphabet", "band", "bin").count().collect()  # at most one row per alphabet, band and bin
     limit = F.lit(1.0)
     for (alphabet, band), least in random_limits([tuple(r) for r in counts], share).items():
         limit = F.when((F.col("alphabet") == alphabet) & (F.col("band") == band), least).otherwise(limit)
