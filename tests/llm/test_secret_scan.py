@@ -45,6 +45,19 @@ def test_limits_follow_the_bands():
     assert random_limits([*even, ("hex", 0, 0, 5000), ("hex", 0, 1, 400)], 0.05)["hex", 0] >= 0.1
 
 
+def test_keys_without_digits_and_short_keys(spark):
+    draw = random.Random(4)
+    kinds = [(string.ascii_letters, 40), (string.ascii_lowercase, 24), (string.ascii_letters + string.digits, 18)]
+    keys = [["".join(draw.choice(letters) for _ in range(n)) for letters, n in kinds] for _ in range(300)]
+    words = "some_function_name_without_index internationalisation /usr/share/common-licenses -------------------- ===================="
+    docs = spark.createDataFrame([(i, " ".join([*k, words])) for i, k in enumerate(keys)], "doc_id long, text string")
+    hits = {s.hit for r in find_secrets(docs).collect() for s in r.spans if KINDS[s.kind] == "random"}
+    for same_kind in zip(*keys):
+        # A short key seldom has no digit, and is then not told from a word.
+        assert len(hits.intersection(same_kind)) > 0.85 * len(same_kind)
+    assert not hits.intersection(words.split())
+
+
 def test_copies_do_not_move_the_limits(spark):
     draw = random.Random(1)
     keys = ["".join(draw.choice(string.ascii_letters + string.digits) for _ in range(40)) for _ in range(300)]

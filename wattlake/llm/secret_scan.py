@@ -1,11 +1,12 @@
 """Find secrets in texts: known forms by pattern, others because they look random.
 
 Known forms are assignments to names such as `password`, access key ids and long hex
-strings.  Beyond them, every run of 20 or more encoding characters with a digit is put
-through three tests of randomness in its inferred alphabet: chi-squared uniformity of
-its characters, the number of runs above and below the middle of the alphabet, and the
-correlation of neighbours.  Alphabets are ordered by how common their characters are in
-prose, so that words and names fail all three.
+strings.  Beyond them, every run of encoding characters is put through three tests of
+randomness in its inferred alphabet: chi-squared uniformity of its characters, the number
+of runs above and below the middle of the alphabet, and the correlation of neighbours.
+Alphabets are ordered by how common their characters are in prose, so that words and names
+fail them.  Strings without a digit have alphabets of their own.  Runs of fewer than 16
+characters, or 20 without a digit, are left out: the tests cannot tell them from long words.
 
 How small a p-value still counts as random is decided per alphabet and length band:
 random strings have p-values spread evenly, so the upper part of the band's p-values
@@ -29,15 +30,20 @@ ASSIGN = r"""(?i:(password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']
 PATTERNS = {"assign": ASSIGN, "access": r"AKIA[A-Z0-9]{12,}", "hex": r"[0-9a-f]{32,}"}
 RANDOM = "random"
 KINDS = [*PATTERNS, RANDOM]
-CANDIDATE = r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*+[0-9])[A-Za-z0-9+/_=-]{20,}+"
+CANDIDATE = r"(?<![A-Za-z0-9+/_=-])(?:(?=[A-Za-z+/_=-]*+[0-9])[A-Za-z0-9+/_=-]{16,}+|[A-Za-z+/_=-]{20,}+)"
+_LETTERS = "etaoinshrdlucmfwypvbgkjqxz"
 # Characters of each alphabet, the most common in prose first.
 ALPHABETS = {
     "hex": "eadcbf0123456789",
-    "alnum": "etaoinshrdlucmfwypvbgkjqxz0123456789",
-    "base64": "etaoinshrdlucmfwypvbgkjqxzETAOINSHRDLUCMFWYPVBGKJQXZ0123456789+/-_",
+    "alnum": f"{_LETTERS}0123456789",
+    "base64": f"{_LETTERS}{_LETTERS.upper()}0123456789+/-_",
+    # Those of strings without a digit.
+    "letters": _LETTERS,
+    "cased": f"{_LETTERS}{_LETTERS.upper()}",
+    "symbols": f"{_LETTERS}{_LETTERS.upper()}+/-_",
 }
 BINS = 20
-LENGTHS = (24, 32, 48, 64, 128)  # upper ends of the length bands
+LENGTHS = (19, 24, 32, 48, 64, 128)  # upper ends of the length bands
 SPANS = "array<struct<start: bigint, kind: int, end: bigint, hit: string>>"
 
 
@@ -72,14 +78,15 @@ def _total(values: Column, of=lambda x: x) -> Column:
 def _with_battery(candidates: DataFrame) -> DataFrame:
     """Add `alphabet` and `p`, the combined p-value, to rows with the string `hit`."""
     hit = F.col("hit")
-    rows = candidates.withColumn(
-        "alphabet", F.when(hit.rlike("^[0-9a-f]+$") | hit.rlike("^[0-9A-F]+$"), "hex").when(hit.rlike("^([a-z0-9]+|[A-Z0-9]+)$"), "alnum").otherwise("base64")
-    )
-    letters = F.when(F.col("alphabet") == "base64", hit).otherwise(F.lower(hit))
+    one_case = hit.rlike("^([a-z0-9]+|[A-Z0-9]+)$")
+    without_digit = F.when(one_case, "letters").when(hit.rlike("^[A-Za-z]+$"), "cased").otherwise("symbols")
+    with_digit = F.when(hit.rlike("^([0-9a-f]+|[0-9A-F]+)$"), "hex").when(one_case, "alnum").otherwise("base64")
+    rows = candidates.withColumn("alphabet", F.when(hit.rlike("[0-9]"), with_digit).otherwise(without_digit))
+    letters = F.when(F.col("alphabet").isin("base64", "cased", "symbols"), hit).otherwise(F.lower(hit))
     order = F.create_map(*[F.lit(x) for pair in ALPHABETS.items() for x in pair])[F.col("alphabet")]
     rows = rows.select("*", letters.alias("letters"), order.alias("order"), F.length(hit).cast("double").alias("n"))
     rows = rows.withColumn(  # each character's place in its alphabet, from 0 to 1
-        "x", F.expr("transform(sequence(1, CAST(n AS int)), i -> (greatest(instr(`order`, substr(letters, i, 1)), 1) - 0.5D) / length(`order`))")
+        "x", F.expr("transform(split(letters, ''), c -> (greatest(instr(`order`, c), 1) - 0.5D) / length(`order`))")
     )
     bins = F.least(F.lit(8.0), F.floor(F.col("n") / 5))
     rows = rows.withColumn("bins", bins).withColumn(
