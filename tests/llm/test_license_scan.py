@@ -1,3 +1,5 @@
+import textwrap
+
 from wattlake.llm.license_scan import find_licenses, known_licenses
 from wattlake.llm.license_texts import TEXTS
 
@@ -15,6 +17,21 @@ def test_texts_notices_and_their_variants(spark):
     ) == [["MIT"], ["MIT"], [], ["ISC"], ["MIT"], [], [], []]
 
 
+def test_wrapped_headers_in_comments(spark):
+    def commented(name, mark):
+        lines = [line for p in TEXTS[name].split("\n\n") for line in [*textwrap.wrap(p, 70), ""]][:-1]
+        text = "\n".join(lines).replace("\n\n2. ", "\n2. ")  # items often follow each other directly
+        return "\n".join(f"{mark} {line}".rstrip() for line in ["Copyright (c) 2020 A. Person", "", *text.split("\n")])
+
+    names = ["MIT", "BSD-2-Clause", "BSD-3-Clause", "ISC", "Apache-2.0"]
+    blocks = [f"/*\n{commented(n, ' *')}\n */\nint x;\nint y;" for n in names]
+    closed = [f"int w;\n/*\n{commented(n, ' *')} */\nint x;" for n in names]
+    hashes = [f"#!/bin/sh\n{commented(n, '#')}\nimport os\nimport sys" for n in names]
+    slashes = [f"{commented(n, '//')}\npackage main" for n in names]
+    for texts in (blocks, closed, hashes, slashes):
+        assert [set(f) >= {n} for f, n in zip(found(spark, *texts), names)] == [True] * len(names)
+
+
 def test_own_texts(spark):
     known = known_licenses(spark, {"House": ["Use it in favour of all.\n\nAsk first."]})
     assert found(spark, "use it, in favor of ALL\n\nask first", "Ask first.", known=known) == [["House"], []]

@@ -5,7 +5,7 @@ punctuation, no copyright lines, one spelling of words that licences spell in tw
 The digests of whole passages are then hash-joined to those of the known texts.  A
 licence of several paragraphs is found where a document has every one of them, so a
 licence file and a source file that quotes the licence are both recognised, however
-their lines are wrapped.
+their lines are wrapped, also in comments.
 """
 
 from __future__ import annotations
@@ -22,7 +22,11 @@ SPELLINGS = {
     "per cent": "percent", "https": "http", "v2 0": "version 2 0", "v3": "version 3", "copyright holder": "copyright owner",
 }
 _COPYRIGHT_LINE = r"(?m)^[^\p{L}\p{N}\n]*+(copyright|\(c\)|©)[^\n]*+$"
-_PARAGRAPH = r"\n[ \t\r]*+\n"
+_PARAGRAPH = r"\n(?:[^\p{L}\p{N}\n]*+\n)++"  # lines without a letter or digit, such as ` *` in a comment
+# Where a paragraph may hold more than the licence's own: at numbered items, and where comments meet code.
+_ITEM = r"\n(?=[^\p{L}\p{N}\n]*+[0-9]{1,2}[.)][ \t])"
+_MARK = r"[ \t]*+(?:#|//|--|;|%)"
+_COMMENT_EDGES = [rf"(?m)^({_MARK}[^\n]*+)\n(?!{_MARK})", rf"(?m)^((?!{_MARK})[^\n]++)\n(?={_MARK})", r"(\*/)", r"()(?=/\*)"]
 
 
 def canonical(text: Column) -> Column:
@@ -35,8 +39,11 @@ def canonical(text: Column) -> Column:
 
 
 def _passages(text: Column) -> Column:
-    """The text's lines, and its paragraphs of more than one line."""
-    paragraphs = F.split(text, _PARAGRAPH)
+    """The text's lines, and its paragraphs of more than one line, whole and cut at items and comment edges."""
+    apart = text
+    for edge in _COMMENT_EDGES:
+        apart = F.regexp_replace(apart, edge, "$1\n\n")
+    paragraphs = F.concat(F.split(text, _PARAGRAPH), F.split(apart, f"{_PARAGRAPH}|{_ITEM}"))
     return F.concat(F.split(text, "\n"), F.filter(paragraphs, lambda p: F.contains(F.trim(p), F.lit("\n"))))
 
 
