@@ -1,4 +1,5 @@
 import textwrap
+from importlib import resources
 
 from wattlake.llm.license_scan import find_licenses, known_licenses
 from wattlake.llm.license_texts import TEXTS
@@ -32,6 +33,26 @@ def test_wrapped_headers_in_comments(spark):
         assert [set(f) >= {n} for f, n in zip(found(spark, *texts), names)] == [True] * len(names)
 
 
+def test_full_texts_and_usual_headers(spark):
+    files = sorted(resources.files("wattlake.llm").joinpath("licenses").iterdir(), key=lambda f: f.name)
+    texts = [f.read_text("utf-8") for f in files]
+    rewrapped = ["\n\n".join(textwrap.fill(p, 60) for p in t.split("\n\n")) for t in texts]
+    for name, *licenses in zip([f.name.removesuffix(".txt") for f in files], found(spark, *texts), found(spark, *rewrapped)):
+        assert all(name in f for f in licenses), name
+    header = """/* A program.
+ * Copyright (C) 2020 A. Person
+ *
+ * This program is free software; you can redistribute it and/or modify
+ * it under the terms of the GNU {} as published by
+ * the Free Software Foundation; either version {} of the License, or
+ * (at your option) any later version.
+ *
+ * This program is distributed in the hope that it will be useful. */"""
+    cc = "This work is licensed under a Creative Commons\nAttribution-ShareAlike 3.0 Unported License."
+    headers = [header.format("General Public License", 2), header.format("General Public License", 3), header.format("Affero General Public License", 3), cc]
+    assert found(spark, *headers, texts[0][:5000]) == [["GPL-2.0"], ["GPL-3.0"], ["AGPL-3.0"], ["CC-BY-SA-3.0"], []]
+
+
 def test_own_texts(spark):
     known = known_licenses(spark, {"House": ["Use it in favour of all.\n\nAsk first."]})
     assert found(spark, "use it, in favor of ALL\n\nask first", "Ask first.", known=known) == [["House"], []]

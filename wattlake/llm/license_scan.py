@@ -21,7 +21,11 @@ SPELLINGS = {
     "acknowledgement": "acknowledgment", "judgement": "judgment", "merchantibility": "merchantability", "non commercial": "noncommercial",
     "per cent": "percent", "https": "http", "v2 0": "version 2 0", "v3": "version 3", "copyright holder": "copyright owner",
 }
-_COPYRIGHT_LINE = r"(?m)^[^\p{L}\p{N}\n]*+(copyright|\(c\)|©)[^\n]*+$"
+# Within a passage only lines with a year or sign count, as licences' own lines may start with the word.
+_YEAR = r"(?:[0-9]{4}|yyyy|year)"
+_COPYRIGHT_LINE = (
+    r"(?m)(?:\A[^\p{L}\p{N}\n]*+copyright|^[^\p{L}\p{N}\n(©]*+(?:copyright[^\p{L}\p{N}\n©]*+(?:©|c\)|" + _YEAR + r")|(?:\(c\)|©)[^\n]*?" + _YEAR + r"))[^\n]*+$"
+)
 _PARAGRAPH = r"\n(?:[^\p{L}\p{N}\n]*+\n)++"  # lines without a letter or digit, such as ` *` in a comment
 # Where a paragraph may hold more than the licence's own: at numbered items, and where comments meet code.
 _ITEM = r"\n(?=[^\p{L}\p{N}\n]*+[0-9]{1,2}[.)][ \t])"
@@ -70,7 +74,7 @@ def find_licenses(docs: DataFrame, known: DataFrame | None = None, id_col: str =
     digests = passages.select("row_id", "row", F.md5(canonical(F.col("passage")).cast("binary")).alias("digest"))
     # All passages of a row are in one task, so they are reduced to one row before the shuffle.
     part = F.when(F.col("license").isNotNull(), F.struct("license", "version", "parts", "digest"))
-    found = digests.join(known, "digest", "left").groupBy("row", "row_id").agg(F.collect_set(part).alias("found"))
+    found = digests.join(F.broadcast(known), "digest", "left").groupBy("row", "row_id").agg(F.collect_set(part).alias("found"))
 
     def whole(p: Column) -> Column:
         same = F.filter("found", lambda q: (q["license"] == p["license"]) & (q["version"] == p["version"]))
