@@ -31,3 +31,10 @@ def test_odd_rows(odd_docs, no_docs):
     nothing = train_language_model(no_docs)
     assert odd_docs.select(identify_language(F.col("text"), nothing).alias("f")).where("f.lang <> 'und'").count() == 0
     assert drop_unidentified(no_docs, model).count() == 0
+
+
+def test_unlabelled_documents_with_letters_are_kept(odd_docs):
+    unlabelled = odd_docs.withColumn("lang", F.lit(None).cast("string"))
+    kept = drop_unidentified(unlabelled, train_language_model(unlabelled))
+    letters = [r.text for r in odd_docs.collect() if r.text and any(c.isalpha() for c in r.text)]
+    assert sorted(r.text for r in kept.collect()) == sorted(letters)

@@ -173,7 +173,12 @@ def identify_language(text: Column, model: LanguageModel) -> Column:
 
 
 def drop_unidentified(docs: DataFrame, model: LanguageModel, text_col: str = "text", least_score: float = 0.5) -> DataFrame:
-    """`docs` without the rows whose language is unknown or less probable than `least_score`."""
+    """`docs` without the rows whose language is unknown or less probable than `least_score`.
+
+    A model without languages cannot judge, so only rows without a letter go.
+    """
+    if not model.languages:
+        return docs.where(F.col(f"`{text_col}`").rlike(r"\p{L}"))
     packed = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("doc"), F.col(f"`{text_col}`").alias("text"))
     found = packed.withColumn("found", identify_language(F.col("text"), model))
     return found.where((F.col("found.lang") != UNKNOWN) & (F.col("found.score") >= least_score)).select("doc.*")
