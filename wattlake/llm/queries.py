@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from wattlake.llm import (
-    embedding_dedup, exact_dedup, kneser_ney, language_id, license_scan, mixing, secret_scan, simhash, token_orc, word_bpe,
+    embedding_dedup, exact_dedup, kneser_ney, language_id, license_scan, mixing, secret_scan, simhash, substring_dedup, token_orc,
+    word_bpe,
 )
 from wattlake.session import read_table, work_dir
 
@@ -127,3 +128,9 @@ def secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
     return found.select(
         F.col("row_id").alias("doc_id"), *counts, F.sha2(listed("known").cast("binary"), 256).alias("base_sha256"), listed("spans").alias("spans")
     )
+
+
+def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many words of every document lie in passages of 35 words that repeat, and what is left."""
+    found = substring_dedup.drop_repeated_passages(read_table(spark, tables_dir, "documents"), window=35)
+    return found.select(F.col("row_id").alias("doc_id"), "n_words", "n_removed", F.sha2(F.col("kept").cast("binary"), 256).alias("kept_sha256"))
