@@ -23,6 +23,7 @@ import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wattlake.llm.groups import group_starts, whole_groups
 from wattlake.llm.word_bpe import ragged, text_slices
 from wattlake.llm.words import distinct_words
 from wattlake.session import saved
@@ -154,33 +155,14 @@ def repeated_windows(strings: list[bytes], window: int) -> list[np.ndarray]:
     return np.split(repeated, np.cumsum(counts)[:-1])
 
 
-def _merged(rows: pa.Table) -> pa.Table:
-    """Rows in order of minimiser and key, one per string."""
-    m, k = rows["minimiser"].to_numpy(), rows["key"].to_numpy()
-    first = np.concatenate([[True], (m[1:] != m[:-1]) | (k[1:] != k[:-1])])
-    if first.all():
+def _merged(rows: pa.RecordBatch) -> pa.RecordBatch:
+    """Rows in order of minimiser and key, one per string; 2 stands for any higher number of copies."""
+    if not rows.num_rows:
         return rows
-    at = np.flatnonzero(first)
-    n = np.minimum(np.add.reduceat(rows["n"].to_numpy(), at), 2)
-    return rows.take(pa.array(at)).set_column(rows.schema.get_field_index("n"), "n", pa.array(n, pa.int32()))
-
-
-def _whole_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
-    """Sorted batches, cut anew so that all strings of one minimiser come together."""
-    held: list[pa.Table] = []
-    for batch in batches:
-        rows = _merged(pa.Table.from_batches([batch]))
-        m = rows["minimiser"].to_numpy()
-        cut = int(np.searchsorted(m, m[-1]))
-        if held and held[0]["minimiser"][-1].as_py() != m[-1]:
-            yield _merged(pa.concat_tables([*held, rows.slice(0, cut)]))
-            held, rows = [], rows.slice(cut)
-        elif not held and cut:
-            yield rows.slice(0, cut)
-            rows = rows.slice(cut)
-        held.append(rows)
-    if held:
-        yield _merged(pa.concat_tables(held))
+    minimiser, key, n, words = rows.columns
+    at = np.flatnonzero(group_starts(minimiser.to_numpy(), key.to_numpy()))
+    copies = pa.array(np.minimum(np.add.reduceat(n.to_numpy(), at), 2), pa.int32())
+    return pa.RecordBatch.from_arrays([minimiser.take(at), key.take(at), copies, words.take(at)], rows.schema.names)
 
 
 def _repeats(strings: DataFrame, window: int, dictionary: bytes) -> DataFrame:
@@ -188,16 +170,15 @@ def _repeats(strings: DataFrame, window: int, dictionary: bytes) -> DataFrame:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         unpack = zstandard.ZstdDecompressor(dict_data=zstandard.ZstdCompressionDict(dictionary)).decompress
-        for rows in _whole_groups(batches):
-            m, n = rows["minimiser"].to_numpy(), rows["n"].to_numpy()
-            alone = np.concatenate([[True], m[1:] != m[:-1]]) & np.concatenate([m[1:] != m[:-1], [True]])
+        for rows in map(_merged, whole_groups(map(_merged, batches), "minimiser")):
+            starts = group_starts(rows.column("minimiser").to_numpy())
             # Windows of one string differ, so one that is alone in its bucket and came once repeats nothing.
-            rows = rows.filter(pa.array(~alone | (n > 1)))
-            found = repeated_windows([unpack(s) for s in rows["words"].to_pylist()], window)
-            marks = [(1 << len(f)) - 1 if n > 1 else int.from_bytes(np.packbits(f, bitorder="little").tobytes(), "little")
-                     for f, n in zip(found, rows["n"].to_pylist())]
-            marked = pa.array(marks, pa.int64())
-            yield from pa.table([rows["minimiser"], rows["key"], marked], ["minimiser", "key", "marks"]).filter(pc.greater(marked, 0)).to_batches()
+            rows = rows.filter(pa.array(~(starts & np.append(starts[1:], True)) | (rows.column("n").to_numpy() > 1)))
+            found = repeated_windows([unpack(s) for s in rows.column("words").to_pylist()], window)
+            marks = np.array([int.from_bytes(np.packbits(f | (n > 1), bitorder="little").tobytes(), "little")
+                              for f, n in zip(found, rows.column("n").to_pylist())], np.int64)
+            yield pa.RecordBatch.from_arrays([rows.column("minimiser"), rows.column("key"), pa.array(marks)], ["minimiser", "key", "marks"]).filter(
+                pa.array(marks > 0))
 
     dealt = strings.repartition("minimiser").sortWithinPartitions("minimiser", "key")
     return dealt.mapInArrow(count, "minimiser bigint, key bigint, marks bigint")
