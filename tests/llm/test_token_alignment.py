@@ -63,7 +63,9 @@ def groups_of(row):
 @pytest.mark.parametrize("range_size,most_pairs", [(1 << 16, 4_000_000), (9, 300)])
 def test_equals_brute_force(spark, odd_texts, paths, range_size, most_pairs):
     docs = spark.createDataFrame(list(enumerate(odd_texts)), "doc_id long, text string").repartition(3)
-    rows = with_link_counts(align_tokens(docs, *paths, range_size=range_size), *paths, most_pairs=most_pairs).orderBy("row_id").collect()
+    aligned = align_tokens(docs, *paths, range_size=range_size).checkpoint()
+    counted = {r.row_id: r for r in with_link_counts(aligned, *paths, most_pairs=most_pairs).collect()}
+    rows = aligned.orderBy("row_id").collect()
     expected = brute_force(odd_texts, paths)
     counts = Counter(x for _, links in expected for x in links)
     top = {}
@@ -72,7 +74,8 @@ def test_equals_brute_force(spark, odd_texts, paths, range_size, most_pairs):
     assert len(rows) == len(expected) and sum(bool(g) for g, _ in expected) > 100
     for row, (groups, links), text in zip(rows, expected, odd_texts):
         assert groups_of(row) == groups, text
-        assert (row.n_links, row.n_best, row.count_sum) == (len(links), sum(counts[x] == top[x[1]] for x in links), sum(counts[x] for x in links))
+        n = counted[row.row_id]
+        assert (n.n_links, n.n_best, n.count_sum) == (len(links), sum(counts[x] == top[x[1]] for x in links), sum(counts[x] for x in links))
 
 
 def test_odd_rows(odd_docs, no_docs, paths):

@@ -127,7 +127,10 @@ def secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
     def listed(spans: str) -> Column:
         return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", names[s["kind"]], s["start"], s["end"])), ",")
 
-    counts = [F.size(F.filter("known", lambda s, i=i: s["kind"] == i)).cast("long").alias(f"n_{k}") for i, k in enumerate(secret_scan.PATTERNS)]
+    def count(kind: int) -> Column:
+        return F.size(F.filter("known", lambda s: s["kind"] == kind)).cast("long")
+
+    counts = [count(i).alias(f"n_{k}") for i, k in enumerate(secret_scan.PATTERNS)]
     return found.select(
         F.col("row_id").alias("doc_id"), *counts, F.sha2(listed("known").cast("binary"), 256).alias("base_sha256"), listed("spans").alias("spans")
     )
@@ -157,8 +160,9 @@ def _groups_sha256(a: pa.Array, b: pa.Array, a_sizes: pa.Array, b_sizes: pa.Arra
 def aligned_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How the tokens of two vocabularies share the bytes of every document."""
     paths = _tokenizer("byte_bpe_50k.json"), _tokenizer("piece_bpe_32k.model")
-    aligned = saved(token_alignment.align_tokens(read_table(spark, tables_dir, "documents"), *paths), "aligned-tokens")
-    return token_alignment.with_link_counts(aligned, *paths).select(
-        F.col("row_id").alias("doc_id"), *[F.size(c).cast("long").alias(n) for c, n in (("a", "n_a"), ("b", "n_b"), ("a_sizes", "n_groups"))],
-        "n_links", "n_best", "count_sum", _groups_sha256("a", "b", "a_sizes", "b_sizes").alias("groups_sha256"),
+    aligned = token_alignment.align_tokens(read_table(spark, tables_dir, "documents"), *paths).select(
+        F.col("row_id").alias("doc_id"), "a", "b", *[F.size(c).cast("long").alias(n) for c, n in (("a", "n_a"), ("b", "n_b"), ("a_sizes", "n_groups"))],
+        _groups_sha256("a", "b", "a_sizes", "b_sizes").alias("groups_sha256"),
     )
+    return token_alignment.with_link_counts(saved(aligned, "aligned-tokens"), *paths).select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")

@@ -44,25 +44,44 @@ ALPHABETS = {
 }
 BINS = 20
 LENGTHS = (19, 24, 32, 48, 64, 128)  # upper ends of the length bands
+BLOCK = 1000  # matches whose positions are added up together
 SPANS = "array<struct<start: bigint, kind: int, end: bigint, hit: string>>"
 
 
 def _matches(text: Column, pattern: str, kind: int) -> Column:
-    """All matches as structs (start, kind, end, hit), in code points; the end is exclusive."""
+    """All matches as structs (start, kind, end, hit), in code points; the end is exclusive.
+
+    Positions are added up within blocks of matches, and then from block to block: a list that
+    grows match by match is copied each time, which takes too long for very many matches.
+    """
     hits, gaps = F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), F.split(text, pattern, -1)
-    pairs = F.zip_with(gaps, hits, lambda gap, hit: F.struct(gap.alias("gap"), hit.alias("hit")))
+    # The text after the last match is a gap without a hit.
+    pairs = F.filter(F.zip_with(gaps, hits, lambda gap, hit: F.struct(gap.alias("gap"), hit.alias("hit"))), lambda p: p["hit"].isNotNull())
+
+    def span(start: Column, hit: Column) -> Column:
+        end = (start + F.length(hit)).cast("bigint")
+        return F.struct(start.cast("bigint").alias("start"), F.lit(kind).alias("kind"), end.alias("end"), hit.alias("hit"))
 
     def add(state: Column, pair: Column) -> Column:
-        start = (state["at"] + F.length(pair["gap"])).cast("bigint")
-        end = (start + F.length(pair["hit"])).cast("bigint")
-        span = F.struct(start.alias("start"), F.lit(kind).alias("kind"), end.alias("end"), pair["hit"].alias("hit"))
-        return F.struct(end.alias("at"), F.concat(state["spans"], F.array(span)).alias("spans"))
+        found = span(state["at"] + F.length(pair["gap"]), pair["hit"])
+        return F.struct(found["end"].alias("at"), F.concat(state["spans"], F.array(found)).alias("spans"))
 
     nothing = F.array().cast(SPANS)
     start = F.struct(F.lit(0).cast("bigint").alias("at"), nothing.alias("spans"))
-    # The text after the last match is a gap without a hit.
-    spans = F.aggregate(F.filter(pairs, lambda pair: pair["hit"].isNotNull()), start, add, lambda state: state["spans"])
-    return F.when(text.rlike(pattern), spans).otherwise(nothing)
+
+    def in_blocks(pairs: Column) -> Column:
+        numbers = F.sequence(F.lit(0), F.floor(F.size(pairs) / BLOCK).cast("int"))
+        return F.transform(numbers, lambda b: F.aggregate(F.slice(pairs, b * BLOCK + 1, F.lit(BLOCK)), start, add))
+
+    def put_together(blocks: Column) -> Column:
+        begin = F.struct(F.lit(0).cast("bigint").alias("at"), F.array().cast("array<bigint>").alias("starts"))
+        starts = F.aggregate(
+            blocks, begin, lambda s, b: F.struct((s["at"] + b["at"]).alias("at"), F.concat(s["starts"], F.array(s["at"])).alias("starts")))["starts"]
+        return F.flatten(F.zip_with(blocks, starts, lambda b, at: F.transform(b["spans"], lambda s: span(s["start"] + at, s["hit"]))))
+
+    # An array of one element holds a value for use in several places.
+    blocks = F.transform(F.array(pairs), in_blocks)
+    return F.when(text.rlike(pattern), F.transform(blocks, put_together)[0]).otherwise(nothing)
 
 
 def _normal_tail(z: Column) -> Column:

@@ -21,6 +21,7 @@ import sentencepiece
 from pyspark.core.broadcast import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from wattlake.llm.token_orc import PieceEncoder
 from wattlake.llm.word_bpe import byte_characters, ragged, text_slices
@@ -41,27 +42,38 @@ def common_ends(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return both, at[both]
 
 
+def token_bytes(a_path: str, b_path: str) -> tuple[list[bytes], list[bytes]]:
+    """The bytes that each token stands for, in both vocabularies."""
+    from tokenizers import Tokenizer
+
+    byte = {c: i for i, c in enumerate(byte_characters())}
+    names = Tokenizer.from_file(a_path).get_vocab()
+    a = [b""] * (max(names.values()) + 1)
+    for name, i in names.items():
+        a[i] = bytes(byte[c] for c in name) if all(c in byte for c in name) else name.encode()
+    pieces = sentencepiece.SentencePieceProcessor(model_file=b_path)
+    return a, [
+        bytes([int(pieces.id_to_piece(i)[3:5], 16)]) if pieces.is_byte(i) else pieces.id_to_piece(i).replace("▁", " ").encode()
+        for i in range(pieces.get_piece_size())]
+
+
+def token_lengths(a_path: str, b_path: str) -> tuple[np.ndarray, np.ndarray]:
+    a, b = (np.fromiter(map(len, some), np.uint16) for some in token_bytes(a_path, b_path))
+    return a, b
+
+
 class TokenPairs:
     """Encodes texts with a byte-level vocabulary (a) and a piece vocabulary (b), and keeps the pieces of texts met before."""
 
     def __init__(self, a_path: str, b_path: str, cached_pieces: int = 400_000):
-        self.a = PieceEncoder(a_path)
+        self.a = PieceEncoder(a_path, cached_pieces=0)  # it is only given pieces that are new here
         self.a.tokenizer.encode_special_tokens = True
         self.b = sentencepiece.SentencePieceProcessor(model_file=b_path)
-        byte = {c: i for i, c in enumerate(byte_characters())}
-        names = self.a.tokenizer.get_vocab()
-        self.a_bytes = [b""] * (max(names.values()) + 1)
-        for name, i in names.items():
-            self.a_bytes[i] = bytes(byte[c] for c in name) if all(c in byte for c in name) else name.encode()
-        self.b_bytes = [self._piece_bytes(i) for i in range(self.b.get_piece_size())]
+        self.a_bytes, self.b_bytes = token_bytes(a_path, b_path)
         self.a_lengths, self.b_lengths = (np.array(list(map(len, x)), np.int64) for x in (self.a_bytes, self.b_bytes))
         self.cached_pieces = cached_pieces
         self._forget()
 
-    def _piece_bytes(self, i: int) -> bytes:
-        piece = self.b.id_to_piece(i)
-        return bytes([int(piece[3:5], 16)]) if self.b.is_byte(i) else piece.replace("▁", " ").encode()
-
     def _forget(self) -> None:
         self.known: dict[bytes, int] = {}
         # For each kind of value: where those of each piece start, how many there are, and the values.
@@ -211,66 +223,68 @@ def _token_slices(batch: pa.RecordBatch, size: int = 1 << 20) -> Iterator[pa.Rec
         at = end
 
 
-def links(batch: pa.RecordBatch, encoder: TokenPairs) -> tuple[np.ndarray, np.ndarray]:
+def links(batch: pa.RecordBatch, lengths: tuple[np.ndarray, np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     """The pairs of tokens that share bytes, a's id in the upper half of each number, and how many each text has.
 
     Every stretch of bytes between two neighbouring token ends, of either kind, belongs to one pair.
     """
     a, b = (np.asarray(batch.column(c).flatten()) for c in "ab")
-    a_ends, b_ends = np.cumsum(encoder.a_lengths[a]), np.cumsum(encoder.b_lengths[b])
+    a_ends, b_ends = (np.cumsum(n[ids], dtype=np.int64) for n, ids in zip(lengths, (a, b)))
     ends = np.sort(np.concatenate([a_ends, b_ends]), kind="stable")
     ends = ends[np.diff(ends, prepend=0) > 0]
     pairs = (a[np.searchsorted(a_ends, ends)].astype(np.int64) << 32) | b[np.searchsorted(b_ends, ends)]
-    counts = [np.asarray(batch.column(c).value_lengths()).astype(np.int64) for c in ("a", "b", "a_sizes")]
-    return pairs, counts[0] + counts[1] - counts[2]
+    texts = np.concatenate([[0], a_ends])[np.cumsum(np.asarray(batch.column("a").value_lengths()), dtype=np.int64)]
+    return pairs, np.diff(np.searchsorted(ends, texts, side="right"), prepend=0)
 
 
-def count_links(aligned: DataFrame, a_path: str, b_path: str) -> DataFrame:
+def count_links(aligned: DataFrame, lengths: tuple[np.ndarray, np.ndarray]) -> DataFrame:
     """How often each pair of tokens shares bytes: `pair`, `n`, and whether no other pair of its b token has more (`best`)."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = _token_pairs(a_path, b_path)
         for batch in (part for whole in batches for part in _token_slices(whole)):
-            pairs, n = np.unique(links(batch, encoder)[0], return_counts=True)
+            pairs, n = np.unique(links(batch, lengths)[0], return_counts=True)
             yield pa.RecordBatch.from_arrays([pa.array(pairs), pa.array(n)], ["pair", "n"])
 
-    found = aligned.select("a", "b", "a_sizes").mapInArrow(count, "pair bigint, n bigint").groupBy("pair").agg(F.sum("n").alias("n"))
+    found = aligned.select("a", "b").mapInArrow(count, "pair bigint, n bigint").groupBy("pair").agg(F.sum("n").alias("n"))
     b = F.col("pair").bitwiseAND(0xFFFFFFFF)
     return found.withColumn("best", F.col("n") == F.max("n").over(Window.partitionBy(b)))  # at most one row per token of a
 
 
 def with_link_counts(aligned: DataFrame, a_path: str, b_path: str, most_pairs: int = 4_000_000) -> DataFrame:
-    """`aligned` with `n_links`, `n_best` (links that are the most frequent of their b token) and `count_sum` (over links).
+    """Replace `a` and `b` by `n_links`, `n_best` (links that are the most frequent of their b token) and `count_sum` (over links).
 
+    All other columns stay.  `aligned` is read several times, so it should be a written table.
     Distinct pairs are limited by the vocabularies, not by the corpus.  At most `most_pairs` of
-    them are sent to the workers at a time; if there are more, the texts are gone through again
+    them are sent to the workers at a time; if there are more, the tokens are gone through again
     for each further part, and its sums are added.
     """
-    spark = aligned.sparkSession
-    pairs = saved(count_links(aligned, a_path, b_path), "token-links")
+    spark, lengths = aligned.sparkSession, token_lengths(a_path, b_path)
+    pairs = saved(count_links(aligned, lengths), "token-links")
     parts = max(1, -(-pairs.count() // most_pairs))
-    rows = aligned.select("*", *[F.lit(0).cast("bigint").alias(c) for c in ("n_links", "n_best", "count_sum")])
+    others = [c for c in aligned.columns if c not in ("a", "b")]
+    sums = [F.lit(0).cast("bigint").alias(c) for c in ("n_links", "n_best", "count_sum")]
+    rows = aligned.select("a", "b", *others, *sums)
 
-    def add(table: Broadcast) -> Callable:
+    def add(table: Broadcast, first: int) -> Callable:
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            encoder, (known, n, best) = _token_pairs(a_path, b_path), table.value
+            known, n, best = table.value
             for batch in (part for whole in batches for part in _token_slices(whole)):
-                found, counts = links(batch, encoder)
-                at = np.minimum(np.searchsorted(known, found), max(len(known) - 1, 0))
-                hit = known[at] == found if len(known) else np.zeros(len(found), bool)
-                ends = np.cumsum(counts)
-                sums = [np.diff(np.concatenate([[0], np.cumsum(v)])[np.concatenate([[0], ends])]) for v in (
-                    (hit & best[at]).astype(np.int64), np.where(hit, n[at], 0))] if len(found) and len(known) else [np.zeros(len(counts), np.int64)] * 2
-                *others, _, n_best, count_sum = batch.columns
-                yield pa.RecordBatch.from_arrays(
-                    [*others, pa.array(counts), pc.add(n_best, pa.array(sums[0])), pc.add(count_sum, pa.array(sums[1]))], batch.schema.names)
+                found, counts = links(batch, lengths)
+                at = np.minimum(np.searchsorted(known, found), len(known) - 1)
+                hit = known[at] == found
+                ends = np.cumsum(np.concatenate([[0], counts]))
+                more = [np.diff(np.concatenate([[0], np.cumsum(np.where(hit, v[at], 0), dtype=np.int64)])[ends]) for v in (best, n)]
+                columns = [*batch.columns[:-3], pa.array(counts), *[pc.add(c, pa.array(m)) for c, m in zip(batch.columns[-2:], more)]]
+                yield pa.RecordBatch.from_arrays(columns[first:], batch.schema.names[first:])
 
         return run
 
     for part in range(parts):
         some = pairs.where(F.col("pair") % parts == part).orderBy("pair").toArrow()
-        table = spark.sparkContext.broadcast(tuple(some[c].to_numpy() for c in ("pair", "n", "best")))
-        rows = rows.mapInArrow(add(table), rows.schema)
-        if part + 1 < parts:
+        # An entry that no pair has, so that the table is never empty.
+        table = spark.sparkContext.broadcast(tuple(np.append(some[c].to_numpy(), last) for c, last in (("pair", 1 << 62), ("n", 0), ("best", False))))
+        first = 2 if part + 1 == parts else 0
+        rows = rows.mapInArrow(add(table, first), T.StructType(rows.schema.fields[first:]))
+        if not first:
             rows = saved(rows, "link-sums")
     return rows
