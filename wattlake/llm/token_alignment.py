@@ -65,8 +65,8 @@ def token_lengths(a_path: str, b_path: str) -> tuple[np.ndarray, np.ndarray]:
 class TokenPairs:
     """Encodes texts with a byte-level vocabulary (a) and a piece vocabulary (b), and keeps the pieces of texts met before."""
 
-    def __init__(self, a_path: str, b_path: str, cached_pieces: int = 400_000):
-        self.a = PieceEncoder(a_path, cached_pieces=0)  # it is only given pieces that are new here
+    def __init__(self, a_path: str, b_path: str, cached_pieces: int = 250_000):
+        self.a = PieceEncoder(a_path)
         self.a.tokenizer.encode_special_tokens = True
         self.b = sentencepiece.SentencePieceProcessor(model_file=b_path)
         self.a_bytes, self.b_bytes = token_bytes(a_path, b_path)
@@ -82,15 +82,23 @@ class TokenPairs:
 
     def _learn(self, pieces: list[bytes]) -> None:
         """Encode pieces with a space before them, and cut each into groups."""
-        texts = [" " + p.decode() for p in pieces]
-        a = self.a.encode_batch(pa.array(texts))
-        a_ids, a_counts = np.asarray(a.flatten()), np.asarray(a.value_lengths()).astype(np.int64)
+        a_ids, a_counts = self.a.encode_pieces(pieces)
         # The library puts the space before a text itself, but not before an empty one.
-        found = [ids or [self.b.piece_to_id("▁")] for ids in self.b.encode([t[1:] for t in texts], num_threads=1)]
+        found = [ids or [self.b.piece_to_id("▁")] for ids in self.b.encode([p.decode() for p in pieces], num_threads=1)]
         b_ids, b_counts = np.array([i for ids in found for i in ids], np.int32), np.array(list(map(len, found)), np.int64)
-        whole = np.array([
-            b"".join(map(self.a_bytes.__getitem__, x)) == b"".join(map(self.b_bytes.__getitem__, y)) == t.encode()
-            for x, y, t in zip(np.split(a_ids, np.cumsum(a_counts)[:-1]), found, texts)], bool)
+        sizes = np.cumsum(np.fromiter(map(len, pieces), np.int64, len(pieces)) + 1)
+        sides = [(a_ids, a_counts, self.a_bytes, self.a_lengths), (b_ids, b_counts, self.b_bytes, self.b_lengths)]
+        text = b" " + b" ".join(pieces)
+        if all(
+            (np.append(0, np.cumsum(lengths[ids]))[np.cumsum(counts)] == sizes).all() and b"".join(map(spelt.__getitem__, ids.tolist())) == text
+            for ids, counts, spelt, lengths in sides
+        ):
+            whole = np.ones(len(pieces), bool)
+        else:  # some piece is changed: look at each
+            whole = np.ones(len(pieces), bool)
+            for ids, counts, spelt, _ in sides:
+                split = np.split(ids, np.cumsum(counts)[:-1])
+                whole &= [b"".join(map(spelt.__getitem__, x.tolist())) == b" " + p for x, p in zip(split, pieces)]
         # Pieces that either vocabulary changes have no tokens.
         a_ids, b_ids = a_ids[np.repeat(whole, a_counts)], b_ids[np.repeat(whole, b_counts)]
         a_counts, b_counts = a_counts * whole, b_counts * whole
@@ -120,8 +128,8 @@ class TokenPairs:
         if len(self.known) > self.cached_pieces:
             self._forget()
         new = [p for p in pieces if p not in self.known]
-        if new:
-            self._learn(new)
+        for some in range(0, len(new), 10_000):  # the libraries' results take much memory
+            self._learn(new[some : some + 10_000])
         at = np.fromiter(map(self.known.__getitem__, pieces), np.int64, len(pieces))[places]
         ends, firsts = np.cumsum(lengths), np.cumsum(lengths) - lengths
         changed = np.add.reduceat(~self.whole[at], firsts).astype(bool) if len(at) else np.zeros(0, bool)
@@ -187,7 +195,7 @@ def align_tokens(
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _token_pairs(a_path, b_path)
-        for batch in (part for whole in batches for part in text_slices(whole, whole.num_columns - 1)):
+        for batch in (part for whole in batches for part in text_slices(whole, whole.num_columns - 1, 1 << 20)):
             yield pa.RecordBatch.from_arrays(
                 [*batch.columns[:-1], *encoder.align(batch.columns[-1])], [*batch.schema.names[:-1], "a", "b", "a_sizes", "b_sizes"])
 
@@ -214,7 +222,7 @@ def align_tokens(
     return found.select("row_id", *[F.coalesce(c, F.array().cast("array<int>")).alias(c) for c in ("a", "b", "a_sizes", "b_sizes")])
 
 
-def _token_slices(batch: pa.RecordBatch, size: int = 1 << 20) -> Iterator[pa.RecordBatch]:
+def token_slices(batch: pa.RecordBatch, size: int = 1 << 20) -> Iterator[pa.RecordBatch]:
     """A batch in slices of about `size` tokens of each kind; a longer text is a slice of its own."""
     ends, at = np.cumsum(np.asarray(batch.column("a").value_lengths()), dtype=np.int64), 0
     while at < batch.num_rows:
@@ -241,7 +249,7 @@ def count_links(aligned: DataFrame, lengths: tuple[np.ndarray, np.ndarray]) -> D
     """How often each pair of tokens shares bytes: `pair`, `n`, and whether no other pair of its b token has more (`best`)."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in (part for whole in batches for part in _token_slices(whole)):
+        for batch in (part for whole in batches for part in token_slices(whole)):
             pairs, n = np.unique(links(batch, lengths)[0], return_counts=True)
             yield pa.RecordBatch.from_arrays([pa.array(pairs), pa.array(n)], ["pair", "n"])
 
@@ -268,7 +276,7 @@ def with_link_counts(aligned: DataFrame, a_path: str, b_path: str, most_pairs: i
     def add(table: Broadcast, first: int) -> Callable:
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             known, n, best = table.value
-            for batch in (part for whole in batches for part in _token_slices(whole)):
+            for batch in (part for whole in batches for part in token_slices(whole)):
                 found, counts = links(batch, lengths)
                 at = np.minimum(np.searchsorted(known, found), len(known) - 1)
                 hit = known[at] == found

@@ -89,6 +89,12 @@ class PieceEncoder:
         self.lengths = np.concatenate([self.lengths, found])
         self.ids = np.concatenate([self.ids, ids[ragged(starts[parts.ravel()], lengths[parts.ravel()])]])
 
+    def encode_pieces(self, pieces: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of distinct pieces, each with a space before it, and how many each has; earlier pieces are forgotten."""
+        self._forget()
+        self._learn(pieces)
+        return self.ids[ragged(self.starts, self.lengths)], self.lengths
+
     def encode_batch(self, texts: pa.Array, end: tuple[int, ...] = ()) -> pa.ListArray:
         """Ids of each whole text, followed by those of `end`; null and empty texts have no others."""
         texts = pc.fill_null(texts, "")
