@@ -69,18 +69,24 @@ def saved(df: DataFrame, name: str) -> DataFrame:
 
 
 @contextlib.contextmanager
-def shuffle_partitions(spark: SparkSession, partitions: int | None) -> Iterator[None]:
-    """Run a block with `spark.sql.shuffle.partitions` set, restoring it afterwards."""
-    if partitions is None:
-        yield
-        return
-    key = "spark.sql.shuffle.partitions"
-    before = spark.conf.get(key)
-    spark.conf.set(key, str(int(partitions)))
+def setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
+    """Run a block with a session setting, restoring it afterwards."""
+    before = spark.conf.get(key, None)
+    spark.conf.set(key, value)
     try:
         yield
     finally:
-        spark.conf.set(key, before)
+        if before is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, before)
+
+
+def shuffle_partitions(spark: SparkSession, partitions: int | None) -> contextlib.AbstractContextManager[None]:
+    """Run a block with `spark.sql.shuffle.partitions` set, unless `partitions` is None."""
+    if partitions is None:
+        return contextlib.nullcontext()
+    return setting(spark, "spark.sql.shuffle.partitions", str(int(partitions)))
 
 
 def default_partitions(spark: SparkSession) -> int:
@@ -91,7 +97,10 @@ def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     """Round-robin a frame with fewer input partitions than the cluster has cores.
 
     Used in front of Python helpers: a small input read as one split would run on
-    one core.  Large inputs already have many splits and pass through unchanged.
+    one core.  Large inputs already have many splits and pass through unchanged, and so
+    do streams, whose micro-batches are planned by the stream.
     """
+    if df.isStreaming:
+        return df
     want = min_partitions or df.sparkSession.sparkContext.defaultParallelism
     return df.repartition(want) if df.rdd.getNumPartitions() < want else df
