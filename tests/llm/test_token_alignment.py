@@ -7,7 +7,7 @@ import sentencepiece
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from wattlake.llm.token_alignment import _token_pairs, align_tokens, byte_ranges, join_fragments, with_link_counts
+from wattlake.llm.token_alignment import _token_pairs, align_tokens, byte_ranges, join_fragments, link_statistics
 
 
 @pytest.fixture(scope="module")
@@ -64,7 +64,7 @@ def groups_of(row):
 def test_equals_brute_force(spark, odd_texts, paths, range_size, most_pairs):
     docs = spark.createDataFrame(list(enumerate(odd_texts)), "doc_id long, text string").repartition(3)
     aligned = align_tokens(docs, *paths, range_size=range_size).checkpoint()
-    counted = {r.row_id: r for r in with_link_counts(aligned, *paths, most_pairs=most_pairs).collect()}
+    counted = {r.row_id: r for r in link_statistics(aligned, *paths, most_pairs=most_pairs).collect()}
     rows = aligned.orderBy("row_id").collect()
     expected = brute_force(odd_texts, paths)
     counts = Counter(x for _, links in expected for x in links)
@@ -81,7 +81,7 @@ def test_equals_brute_force(spark, odd_texts, paths, range_size, most_pairs):
 def test_odd_rows(odd_docs, no_docs, paths):
     found = align_tokens(odd_docs, *paths, range_size=1000)
     assert sorted(str(r.row_id) for r in found.collect()) == sorted(str(r.doc_id) for r in odd_docs.collect())
-    assert with_link_counts(align_tokens(no_docs, *paths), *paths).count() == 0
+    assert link_statistics(align_tokens(no_docs, *paths), *paths).count() == 0
 
 
 def test_ranges_lose_only_the_spaces_between_them():

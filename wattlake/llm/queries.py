@@ -142,31 +142,24 @@ def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return found.select(F.col("row_id").alias("doc_id"), "n_words", "n_removed", F.sha2(F.col("kept").cast("binary"), 256).alias("kept_sha256"))
 
 
-@F.arrow_udf(T.StringType())
-def _groups_sha256(a: pa.Array, b: pa.Array, a_sizes: pa.Array, b_sizes: pa.Array) -> pa.Array:
+def _groups_sha256(batch: pa.RecordBatch) -> pa.Array:
     """SHA-256 of the groups' token ids as text, `a1,a2|b1;a3|b2`; an empty string without tokens."""
-    whole = pa.RecordBatch.from_arrays([a, b, a_sizes, b_sizes], ["a", "b", "a_sizes", "b_sizes"])
-    names = pa.array([f"{i}{mark}" for i in range(1 << 16) for mark in ",|;"], pa.string())
-    return pa.array([digest for part in token_alignment.token_slices(whole) for digest in _group_digests(*part.columns, names)], pa.string())
-
-
-def _group_digests(a: pa.Array, b: pa.Array, a_sizes: pa.Array, b_sizes: pa.Array, names: pa.Array) -> list[str]:
+    a, b, a_sizes, b_sizes = (batch.column(c) for c in ("a", "b", "a_sizes", "b_sizes"))
     ids = np.concatenate([np.asarray(x.flatten()) for x in (a, b)]).astype(np.int64)
     runs = np.stack([np.asarray(x.flatten()).astype(np.int64) for x in (a_sizes, b_sizes)], axis=1)
     starts = np.cumsum(runs, axis=0) - runs + [0, len(a.flatten())]
     ids, ends = ids[ragged(starts.ravel(), runs.ravel())], np.cumsum(runs.ravel())
     marks = np.zeros(len(ids), np.int64)
     marks[ends - 1] = np.tile([1, 2], len(runs))
+    names = pa.array([f"{i}{mark}" for i in range(int(ids.max(initial=-1)) + 1) for mark in ",|;"], pa.string())
     groups = np.concatenate([[0], np.cumsum(np.asarray(a_sizes.value_lengths()))])
     tokens = pa.ListArray.from_arrays(pa.array(np.concatenate([[0], ends])[2 * groups], pa.int32()), names.take(pa.array(ids * 3 + marks)))
-    return [hashlib.sha256(t[:-1]).hexdigest() if t else "" for t in pc.binary_join(tokens, "").cast(pa.binary()).to_pylist()]
+    return pa.array([hashlib.sha256(t[:-1]).hexdigest() if t else "" for t in pc.binary_join(tokens, "").cast(pa.binary()).to_pylist()], pa.string())
 
 
 def aligned_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How the tokens of two vocabularies share the bytes of every document."""
     paths = _tokenizer("byte_bpe_50k.json"), _tokenizer("piece_bpe_32k.model")
     aligned = saved(token_alignment.align_tokens(read_table(spark, tables_dir, "documents"), *paths), "aligned-tokens")
-    sizes = [F.size(c).cast("long").alias(n) for c, n in (("a", "n_a"), ("b", "n_b"), ("a_sizes", "n_groups"))]
-    digests = aligned.select(F.col("row_id").alias("doc_id"), "a", "b", *sizes, _groups_sha256("a", "b", "a_sizes", "b_sizes").alias("groups_sha256"))
-    return token_alignment.with_link_counts(digests, *paths).select(
-        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
+    return token_alignment.link_statistics(aligned, *paths, digest=_groups_sha256).select(
+        F.col("row_id").alias("doc_id"), "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", F.col("digest").alias("groups_sha256"))

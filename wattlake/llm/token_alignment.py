@@ -258,10 +258,16 @@ def count_links(aligned: DataFrame, lengths: tuple[np.ndarray, np.ndarray]) -> D
     return found.withColumn("best", F.col("n") == F.max("n").over(Window.partitionBy(b)))  # at most one row per token of a
 
 
-def with_link_counts(aligned: DataFrame, a_path: str, b_path: str, most_pairs: int = 4_000_000) -> DataFrame:
-    """Replace `a` and `b` by `n_links`, `n_best` (links that are the most frequent of their b token) and `count_sum` (over links).
+def link_statistics(
+    aligned: DataFrame, a_path: str, b_path: str, digest: Callable[[pa.RecordBatch], pa.Array] | None = None, most_pairs: int = 4_000_000
+) -> DataFrame:
+    """Per row of `aligned`, counts instead of token lists; all its other columns stay.
+
+    `n_a`, `n_b` and `n_groups` count tokens and groups, `n_links` the pairs of tokens that share
+    bytes, `n_best` those that are the most frequent of their b token in the corpus; `count_sum` adds
+    up how frequent each is.  `digest`, if given, makes one string per text from batches with the
+    columns of FRAGMENT.  `aligned` is read twice, so it should be a written table.
 
-    All other columns stay.  `aligned` is read several times, so it should be a written table.
     Distinct pairs are limited by the vocabularies, not by the corpus.  At most `most_pairs` of
     them are sent to the workers at a time; if there are more, the tokens are gone through again
     for each further part, and its sums are added.
@@ -269,20 +275,24 @@ def with_link_counts(aligned: DataFrame, a_path: str, b_path: str, most_pairs: i
     spark, lengths = aligned.sparkSession, token_lengths(a_path, b_path)
     pairs = saved(count_links(aligned, lengths), "token-links")
     parts = max(1, -(-pairs.count() // most_pairs))
-    others = [c for c in aligned.columns if c not in ("a", "b")]
+    lists = ["a", "b", "a_sizes", "b_sizes"]
+    counts = [F.size(c).cast("bigint").alias(n) for c, n in (("a", "n_a"), ("b", "n_b"), ("a_sizes", "n_groups"))]
     sums = [F.lit(0).cast("bigint").alias(c) for c in ("n_links", "n_best", "count_sum")]
-    rows = aligned.select("a", "b", *others, *sums)
+    rows = aligned.select(*lists, *[c for c in aligned.columns if c not in lists], *counts, F.lit("").alias("digest"), *sums)
+
+    def add(table: Broadcast, last: bool) -> Callable:
+        first = len(lists) if last else 0
 
-    def add(table: Broadcast, first: int) -> Callable:
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             known, n, best = table.value
             for batch in (part for whole in batches for part in token_slices(whole)):
-                found, counts = links(batch, lengths)
+                found, links_each = links(batch, lengths)
                 at = np.minimum(np.searchsorted(known, found), len(known) - 1)
                 hit = known[at] == found
-                ends = np.cumsum(np.concatenate([[0], counts]))
+                ends = np.cumsum(np.concatenate([[0], links_each]))
                 more = [np.diff(np.concatenate([[0], np.cumsum(np.where(hit, v[at], 0), dtype=np.int64)])[ends]) for v in (best, n)]
-                columns = [*batch.columns[:-3], pa.array(counts), *[pc.add(c, pa.array(m)) for c, m in zip(batch.columns[-2:], more)]]
+                texts = digest(batch) if digest and last else batch.column("digest")
+                columns = [*batch.columns[:-4], texts, pa.array(links_each), *[pc.add(c, pa.array(m)) for c, m in zip(batch.columns[-2:], more)]]
                 yield pa.RecordBatch.from_arrays(columns[first:], batch.schema.names[first:])
 
         return run
@@ -291,8 +301,8 @@ def with_link_counts(aligned: DataFrame, a_path: str, b_path: str, most_pairs: i
         some = pairs.where(F.col("pair") % parts == part).orderBy("pair").toArrow()
         # An entry that no pair has, so that the table is never empty.
         table = spark.sparkContext.broadcast(tuple(np.append(some[c].to_numpy(), last) for c, last in (("pair", 1 << 62), ("n", 0), ("best", False))))
-        first = 2 if part + 1 == parts else 0
-        rows = rows.mapInArrow(add(table, first), T.StructType(rows.schema.fields[first:]))
-        if not first:
+        last = part + 1 == parts
+        rows = rows.mapInArrow(add(table, last), T.StructType(rows.schema.fields[len(lists) if last else 0 :]))
+        if not last:
             rows = saved(rows, "link-sums")
-    return rows
+    return rows if digest else rows.drop("digest")
