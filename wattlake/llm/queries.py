@@ -9,6 +9,7 @@ from __future__ import annotations
 import hashlib
 import os
 import zlib
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -142,6 +143,12 @@ def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return found.select(F.col("row_id").alias("doc_id"), "n_words", "n_removed", F.sha2(F.col("kept").cast("binary"), 256).alias("kept_sha256"))
 
 
+@lru_cache(maxsize=1)
+def _marked_numbers(most: int = 1 << 16) -> pa.Array:
+    """Every token id as text, with each of the three marks that can follow it."""
+    return pa.array([f"{i}{mark}" for i in range(most) for mark in ",|;"], pa.string())
+
+
 def _groups_sha256(batch: pa.RecordBatch) -> pa.Array:
     """SHA-256 of the groups' token ids as text, `a1,a2|b1;a3|b2`; an empty string without tokens."""
     a, b, a_sizes, b_sizes = (batch.column(c) for c in ("a", "b", "a_sizes", "b_sizes"))
@@ -151,9 +158,8 @@ def _groups_sha256(batch: pa.RecordBatch) -> pa.Array:
     ids, ends = ids[ragged(starts.ravel(), runs.ravel())], np.cumsum(runs.ravel())
     marks = np.zeros(len(ids), np.int64)
     marks[ends - 1] = np.tile([1, 2], len(runs))
-    names = pa.array([f"{i}{mark}" for i in range(int(ids.max(initial=-1)) + 1) for mark in ",|;"], pa.string())
     groups = np.concatenate([[0], np.cumsum(np.asarray(a_sizes.value_lengths()))])
-    tokens = pa.ListArray.from_arrays(pa.array(np.concatenate([[0], ends])[2 * groups], pa.int32()), names.take(pa.array(ids * 3 + marks)))
+    tokens = pa.ListArray.from_arrays(pa.array(np.concatenate([[0], ends])[2 * groups], pa.int32()), _marked_numbers().take(pa.array(ids * 3 + marks)))
     return pa.array([hashlib.sha256(t[:-1]).hexdigest() if t else "" for t in pc.binary_join(tokens, "").cast(pa.binary()).to_pylist()], pa.string())
 
 

@@ -222,7 +222,7 @@ def align_tokens(
     return found.select("row_id", *[F.coalesce(c, F.array().cast("array<int>")).alias(c) for c in ("a", "b", "a_sizes", "b_sizes")])
 
 
-def token_slices(batch: pa.RecordBatch, size: int = 1 << 20) -> Iterator[pa.RecordBatch]:
+def token_slices(batch: pa.RecordBatch, size: int = 1 << 18) -> Iterator[pa.RecordBatch]:
     """A batch in slices of about `size` tokens of each kind; a longer text is a slice of its own."""
     ends, at = np.cumsum(np.asarray(batch.column("a").value_lengths()), dtype=np.int64), 0
     while at < batch.num_rows:
@@ -249,6 +249,7 @@ def count_links(aligned: DataFrame, lengths: tuple[np.ndarray, np.ndarray]) -> D
     """How often each pair of tokens shares bytes: `pair`, `n`, and whether no other pair of its b token has more (`best`)."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        _token_pairs.cache_clear()  # workers are used again, and the encoders have done their work
         for batch in (part for whole in batches for part in token_slices(whole)):
             pairs, n = np.unique(links(batch, lengths)[0], return_counts=True)
             yield pa.RecordBatch.from_arrays([pa.array(pairs), pa.array(n)], ["pair", "n"])
@@ -284,6 +285,7 @@ def link_statistics(
         first = len(lists) if last else 0
 
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            _token_pairs.cache_clear()
             known, n, best = table.value
             for batch in (part for whole in batches for part in token_slices(whole)):
                 found, links_each = links(batch, lengths)
