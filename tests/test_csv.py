@@ -148,3 +148,20 @@ def test_publish_writes_messages_and_rejects(spark, sf_mid, tmp_out):
     assert sum(r.rejected for r in report.values()) == rejected
     assert all(set(m) == {"id", "timestamp", "value", "property", "plug_id", "household_id", "house_id"} for m in messages)
     assert all(r.sent + r.rejected == r.data_lines for r in report.values())
+
+
+def test_integers_are_cut_and_never_rounded(spark):
+    from decimal import Decimal
+
+    from pyspark.sql import functions as F
+
+    from wattlake.functions.numbers import truncated_long
+
+    texts = ["3.9999999999999999999e0", "3.99999999999999999999999", "-3.7", "1.2e3", "12345e-2", ".5", "5.", "+7", "-0.9e1", "0.0001234e6", "1e-99999999999", "0e99999999999",
+             "99999999999999999999e-10", " 42 ", "9223372036854775807", "0" * 60 + "7", "0." + "0" * 60 + "25e62"]
+    beyond = ["1e99999999999", "9223372036854775808", "1e19", "abc", "", "1d", None]
+    rows = spark.createDataFrame([(t,) for t in texts + beyond], "t string").select("t", truncated_long(F.col("t")).alias("n")).collect()
+    for row in rows[: len(texts)]:
+        expected = 0 if "99999999999" in (row.t.partition("e")[2]) else int(Decimal(row.t.strip()))
+        assert row.n == expected, row.t
+    assert [r.n for r in rows[len(texts) :]] == [None] * len(beyond)

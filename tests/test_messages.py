@@ -5,8 +5,9 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
-from wattlake.functions.json_codec import decode_one
+from wattlake.functions.json_codec import PLAIN_OBJECT, decode_one, with_decoded
 from wattlake.operators import messages
 from wattlake.schema import MESSAGE_SCHEMA
 
@@ -68,6 +69,27 @@ def test_decode_one_keeps_numbers_as_written():
     assert booleans == "property"
 
 
+# Made-up payloads that Spark's JSON functions and a strict parser could read differently.
+ODD_PAYLOADS = [
+    '{"id": 3.70, "value": 1e400, "plug_id": "7"}', '{"id": 12345678901234567890123, "value": 0.1000000000000000000001, "id": null}',
+    '{"id":1,"id":2}', "{}", ' {"id" : "a b" }\n', '{"id":-0}', '{"id": "é x", "ID": 3}', '{"id":01}', '{"a":1}x', '{"id":"\x01"}', '{"id":NaN}',
+    '{"id":true, "value": "true"}', '{"id":[1]}', '{"":1}', '{"id": 1E+5, "value": 1.50e-3}', '{"id":"1,\'x"}', '{"id":" 7 "}', '{"a": "b", "c": ": 5", "id": 4}',
+    '{"id": "x: 5, 7", "value": 2}', '{"id": "a\\"b"}', '{"id": 1,}', '{"note": {"id": 5}}', '{"id" 1}', '{"timestamp":"2020-01-01"}', '"text"', "7", "", None,
+    "{" + ",".join(f'"k{i}": {i}' for i in range(60)) + "}",
+]
+
+
+def test_payloads_are_decoded_alike_in_and_outside_python(spark):
+    decoded = with_decoded(spark.createDataFrame([(p,) for p in ODD_PAYLOADS], "payload string"), ["payload"], "d")
+    for row in decoded.collect():
+        assert tuple(row.d) == decode_one(row.payload), row.payload
+
+
+def test_plain_payloads_need_no_python(spark):
+    plain = spark.createDataFrame([(p,) for _, p, status in CASES if status == "stored"], "payload string").where(F.col("payload").rlike(PLAIN_OBJECT))
+    assert plain.count() >= 7
+
+
 def test_outcomes_follow_the_checks_in_order(topic):
     got = {r.topic_offset: (r.status, r.reason) for r in messages.ingest_outcomes(topic, materialize=False).collect()}
     for i, (label, _, status) in enumerate(CASES):

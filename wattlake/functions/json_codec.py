@@ -3,10 +3,11 @@
 Encoding is `to_json` with null fields kept.  Decoding has to tell an object that
 is exactly one JSON value from text with trailing characters, accept the `NaN` and
 `Infinity` number tokens, keep numbers as written and distinguish an absent key
-from an explicit null; Spark's JSON functions stop after the first value and
-re-format numbers, so payloads are decoded by Python's standard JSON parser in
-Arrow batches.  The helper returns text only; all typing and checks are Spark
-expressions.
+from an explicit null.  Spark's own JSON functions do all that for plain payloads: flat
+objects of numbers, nulls and strings without escapes.  A pattern recognises these, and
+as it covers the whole text, nothing can follow the object.  Any other payload goes to
+Python's standard JSON parser in Arrow batches.  Either way the result is text only; all
+typing and checks are Spark expressions.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ from __future__ import annotations
 import json
 
 import pandas as pd
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.functions import pandas_udf
@@ -83,12 +84,35 @@ def decoded_lists(text: Column) -> Column:
 
 
 def _decode_batch(payloads: pd.Series) -> pd.DataFrame:
-    """Arrow-batched payload decoder; see `decode_one`."""
-    rows = [decode_one(p) for p in payloads]
-    return pd.DataFrame(rows, columns=["malformed", "missing", *READING_FIELDS, "booleans"])
+    """Arrow-batched payload decoder; see `decode_one`.  Null stands for a payload that needs no decoding here."""
+    odd = payloads[payloads.notna()]
+    rows = pd.DataFrame([decode_one(p) for p in odd], odd.index, ["malformed", "missing", *READING_FIELDS, "booleans"])
+    return rows.reindex(payloads.index).astype(object).where(lambda x: x.notna(), None)
 
 
 # The decoder is a pure function, but it is declared nondeterministic so that the
 # optimizer never copies the call into a pushed-down filter: each payload is then
 # decoded exactly once per plan.
-decode_payload = pandas_udf(_decode_batch, DECODED_TYPE).asNondeterministic()
+_decode_odd = pandas_udf(_decode_batch, DECODED_TYPE).asNondeterministic()
+
+_SPACE = r"[ \t\n\r]*+"
+_TEXT = r'"(?![ \t\n\r]*+:)[^"\\\x00-\x1f]*+"'  # a colon at its start could be taken for the end of a key
+_NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+"
+_PAIR = f"{_TEXT}{_SPACE}:{_SPACE}(?:{_TEXT}|{_NUMBER}|null){_SPACE}"
+PLAIN_OBJECT = rf"\A{_SPACE}\{{{_SPACE}{_PAIR}(?:,{_SPACE}{_PAIR}){{0,40}}+\}}{_SPACE}\z"
+_NUMBER_FIELD = f"({_TEXT}{_SPACE}:{_SPACE})({_NUMBER})"
+
+
+def with_decoded(messages: DataFrame, keep: list[str], name: str) -> DataFrame:
+    """The columns `keep`, and the decoded `payload` as a struct of DECODED_TYPE."""
+    plain = F.coalesce(F.col("payload").rlike(PLAIN_OBJECT), F.lit(False))
+    split = messages.select(*[F.col(c).alias(c) for c in keep], F.when(plain, F.col("payload")).alias("_plain"),
+                            # A null payload is malformed, as an empty one is.
+                            F.when(~plain, F.coalesce("payload", F.lit(""))).alias("_odd"))
+    text = T.StructType([T.StructField(f, T.StringType()) for f in READING_FIELDS])
+    as_written = F.regexp_replace("_plain", _NUMBER_FIELD, '$1"$2"')  # in quotes, numbers aren't written anew
+    parsed = split.select(*keep, F.from_json(as_written, text).alias("_p"), F.json_object_keys("_plain").alias("_keys"), _decode_odd("_odd").alias("_d"))
+    absent = F.filter(F.array(*[F.lit(f) for f in READING_FIELDS]), lambda f: ~F.array_contains(F.col("_keys"), f))
+    fields = [F.col(f"_p.{f}").alias(f) for f in READING_FIELDS]
+    decoded = F.struct(F.lit(False).alias("malformed"), F.array_join(absent, ",").alias("missing"), *fields, F.lit("").alias("booleans"))
+    return parsed.select(*keep, F.when(F.col("_keys").isNotNull(), decoded).otherwise(F.col("_d")).alias(name))

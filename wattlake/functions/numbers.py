@@ -28,14 +28,34 @@ def is_non_finite_text(text: Column) -> Column:
     return F.lower(F.trim(text)).rlike(NON_FINITE_PATTERN)
 
 
+def _point_moved(number: Column) -> Column:
+    """The whole part of decimal text with an exponent; null if it has very many digits."""
+
+    def parts(x: Column) -> Column:
+        sign, whole, fraction, exponent = (F.regexp_extract(x, r"^([+-]?)([0-9]*)\.?([0-9]*)[eE](.*)$", i) for i in range(1, 5))
+        # An exponent beyond the range of INT moves the point out of any text.
+        shift = F.coalesce(exponent.try_cast("int"), F.when(exponent.startswith("-"), -(1 << 30)).otherwise(1 << 30))
+        return F.struct(sign.alias("sign"), F.concat(whole, fraction).alias("digits"), (F.length(whole) + shift).alias("point"))
+
+    def cut(p: Column) -> Column:
+        nothing = (p["point"] <= 0) | p["digits"].rlike("^0*$")
+        padded = F.rpad(F.substring(p["digits"], F.lit(1), p["point"]), p["point"], F.lit("0"))
+        return F.when(nothing, "0").when(p["point"] <= F.length(p["digits"]) + 38, F.concat(p["sign"], padded))
+
+    # An array of one element holds a value for use in several places.
+    return F.transform(F.transform(F.array(number), parts), cut)[0]
+
+
 def truncated_long(text: Column) -> Column:
     """Decimal text truncated toward zero as BIGINT; null if too large.
 
-    A fraction is cut from the text, so it is never rounded up, however long.  Text with
-    an exponent keeps 18 decimals before it is truncated.
+    A fraction is cut from the text, so it is never rounded up, however long.  An exponent
+    moves the point within the digits first.
     """
-    whole_digit = F.regexp_replace(F.trim(text), r"^([+-]?)(?=\.)", "$10")  # `.5` is `0.5`
-    return F.regexp_replace(whole_digit, r"\.[0-9]*$", "").try_cast("decimal(38,18)").try_cast("long")
+    number = F.trim(text)
+    whole_digit = F.regexp_replace(number, r"^([+-]?)(?=\.)", "$10")  # `.5` is `0.5`
+    cut = F.when(number.rlike("^[+-]?[0-9.]+[eE]"), _point_moved(number)).otherwise(F.regexp_replace(whole_digit, r"\.[0-9]*$", ""))
+    return cut.try_cast("decimal(38,0)").try_cast("long")
 
 
 def text_double(text: Column) -> Column:

@@ -28,7 +28,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattlake.functions.hashing import md5_shard
-from wattlake.functions.json_codec import decode_payload, decoded_lists
+from wattlake.functions.json_codec import decoded_lists, with_decoded
 from wattlake.operators.runs import percentiles
 from wattlake.functions.numbers import is_decimal_text, is_finite, is_non_finite_text, text_double, truncated_long
 from wattlake.session import checkpoint_root, saved, spread
@@ -55,7 +55,7 @@ def decode_messages(messages: DataFrame, keep: list[str] | None = None, booleans
     keep = keep if keep is not None else MESSAGE_KEY
     d = F.col("_d")
     extra = [decoded_lists(d["booleans"]).alias("booleans")] if booleans else []
-    return spread(messages).select(*keep, decode_payload(F.col("payload")).alias("_d")).select(
+    return with_decoded(spread(messages), keep, "_d").select(
         *keep,
         d["malformed"].alias("malformed"),
         decoded_lists(d["missing"]).alias("missing"),
