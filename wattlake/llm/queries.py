@@ -23,7 +23,7 @@ from wattlake.llm import (
     token_orc, word_bpe,
 )
 from wattlake.llm.word_bpe import ragged
-from wattlake.session import read_table, saved, work_dir
+from wattlake.session import read_table, work_dir
 
 
 def _tokenizer(name: str) -> str:
@@ -166,6 +166,6 @@ def _groups_sha256(batch: pa.RecordBatch) -> pa.Array:
 def aligned_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How the tokens of two vocabularies share the bytes of every document."""
     paths = _tokenizer("byte_bpe_50k.json"), _tokenizer("piece_bpe_32k.model")
-    aligned = saved(token_alignment.align_tokens(read_table(spark, tables_dir, "documents"), *paths), "aligned-tokens")
+    aligned = token_alignment.written(token_alignment.align_tokens(read_table(spark, tables_dir, "documents"), *paths), "aligned-tokens")
     return token_alignment.link_statistics(aligned, *paths, digest=_groups_sha256).select(
         F.col("row_id").alias("doc_id"), "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", F.col("digest").alias("groups_sha256"))

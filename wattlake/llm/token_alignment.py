@@ -26,7 +26,7 @@ from pyspark.sql import types as T
 from wattlake.llm.token_orc import PieceEncoder
 from wattlake.llm.word_bpe import byte_characters, ragged, text_slices
 from wattlake.llm.words import distinct_pieces
-from wattlake.session import saved
+from wattlake.session import saved, setting
 
 # A space after anything but white space: both vocabularies begin a token with it.
 _CUT = re.compile(r"(?<=\S) ")
@@ -65,7 +65,7 @@ def token_lengths(a_path: str, b_path: str) -> tuple[np.ndarray, np.ndarray]:
 class TokenPairs:
     """Encodes texts with a byte-level vocabulary (a) and a piece vocabulary (b), and keeps the pieces of texts met before."""
 
-    def __init__(self, a_path: str, b_path: str, cached_pieces: int = 250_000):
+    def __init__(self, a_path: str, b_path: str, cached_pieces: int = 200_000):
         self.a = PieceEncoder(a_path)
         self.a.tokenizer.encode_special_tokens = True
         self.b = sentencepiece.SentencePieceProcessor(model_file=b_path)
@@ -179,6 +179,13 @@ def join_fragments(fragments: Column) -> Column:
         *[sizes(c).alias(c) for c in ("a_sizes", "b_sizes")])
 
 
+def written(rows: DataFrame, name: str) -> DataFrame:
+    """Rows written to the working folder in small batches, as one row can hold thousands of tokens."""
+    spark = rows.sparkSession
+    with setting(spark, "spark.sql.execution.arrow.maxRecordsPerBatch", "1000"), setting(spark, "spark.sql.parquet.columnarReaderBatchSize", "1000"):
+        return saved(rows, name)
+
+
 def align_tokens(
     docs: DataFrame, a_path: str, b_path: str, id_col: str = "doc_id", text_col: str = "text", range_size: int = 1 << 16
 ) -> DataFrame:
@@ -274,7 +281,7 @@ def link_statistics(
     for each further part, and its sums are added.
     """
     spark, lengths = aligned.sparkSession, token_lengths(a_path, b_path)
-    pairs = saved(count_links(aligned, lengths), "token-links")
+    pairs = written(count_links(aligned, lengths), "token-links")
     parts = max(1, -(-pairs.count() // most_pairs))
     lists = ["a", "b", "a_sizes", "b_sizes"]
     counts = [F.size(c).cast("bigint").alias(n) for c, n in (("a", "n_a"), ("b", "n_b"), ("a_sizes", "n_groups"))]
@@ -305,6 +312,5 @@ def link_statistics(
         table = spark.sparkContext.broadcast(tuple(np.append(some[c].to_numpy(), last) for c, last in (("pair", 1 << 62), ("n", 0), ("best", False))))
         last = part + 1 == parts
         rows = rows.mapInArrow(add(table, last), T.StructType(rows.schema.fields[len(lists) if last else 0 :]))
-        if not last:
-            rows = saved(rows, "link-sums")
+        rows = written(rows, "link-sums")
     return rows if digest else rows.drop("digest")
