@@ -59,3 +59,15 @@ def test_odd_rows(odd_docs, no_docs):
 def test_needs_a_mounted_folder(no_docs):
     with pytest.raises(ValueError):
         train_ngram_model(no_docs, folder="hdfs://cluster/model")
+
+
+@pytest.mark.parametrize("kind", ["word", "pair"])
+def test_a_missing_file_is_an_error(spark, tmp_path, kind):
+    docs = spark.createDataFrame([(0, "a b a b c")], "doc_id long, text string")
+    model = train_ngram_model(docs, folder=str(tmp_path / "model"))
+    moved = tmp_path / "elsewhere"
+    moved.mkdir()
+    for file in (tmp_path / "model").glob(f"{kind}-keys-*"):
+        file.rename(moved / file.name)
+    with pytest.raises(Exception, match=f"{kind}-keys"):
+        score_texts(docs, model).collect()

@@ -38,3 +38,11 @@ def test_unlabelled_documents_with_letters_are_kept(odd_docs):
     kept = drop_unidentified(unlabelled, train_language_model(unlabelled))
     letters = [r.text for r in odd_docs.collect() if r.text and any(c.isalpha() for c in r.text)]
     assert sorted(r.text for r in kept.collect()) == sorted(letters)
+
+
+def test_a_much_copied_text_does_not_fill_the_sample(spark, prose):
+    """The copied text is labelled wrongly on purpose, to show how much it counts."""
+    copied = spark.range(3000).selectExpr("'the water and the stone of the house are old' AS text", "'fr' AS lang")
+    model = train_language_model(prose.select("text", "lang").unionByName(copied), sample_rows=400)
+    found = prose.select("lang", identify_language(F.col("text"), model).alias("f")).collect()
+    assert np.mean([r.lang == r.f.lang for r in found]) > 0.9

@@ -96,6 +96,7 @@ class NgramModel:
     tokens: int = 0
     frequent: np.ndarray = field(default_factory=lambda: np.zeros(0, np.int64))  # words whose pairs are dealt over all shards
     pairs: int = 0
+    pair_files: np.ndarray = field(default_factory=lambda: np.zeros(0, bool))  # shards that hold pairs
     pair_discounts: np.ndarray | None = None
     word_discounts: np.ndarray | None = None
     word_kinds: np.ndarray | None = None  # words with 1, 2 and more distinct predecessors
@@ -107,16 +108,19 @@ class NgramModel:
     def _file(self, kind: str, shard: int) -> str:
         return os.path.join(self.folder, f"{kind}-{shard:06d}.npy")
 
+    def _has(self, kind: str, shard: int) -> bool:
+        """Whether any key fell to the shard; if so, its files must be there."""
+        return bool(self.starts[shard + 1] > self.starts[shard] if kind == "word" else self.pair_files[shard])
+
     def _find(self, kind: str, shard: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """For each key its place in its shard and its count; count 0 if it isn't there."""
         place, count = np.zeros(len(keys), np.int64), np.zeros(len(keys), np.int64)
         order = np.argsort(shard, kind="stable")
         cuts = np.flatnonzero(np.diff(shard[order])) + 1
         for mine in np.split(order, cuts) if len(keys) else []:
-            try:
-                known = _mapped(self._file(f"{kind}-keys", shard[mine[0]]))
-            except FileNotFoundError:  # no key fell to this shard
+            if not self._has(kind, shard[mine[0]]):
                 continue
+            known = _mapped(self._file(f"{kind}-keys", shard[mine[0]]))
             at = np.minimum(np.searchsorted(known, keys[mine]), len(known) - 1)
             hit = known[at] == keys[mine]
             place[mine] = at
@@ -284,8 +288,8 @@ def train_ngram_model(docs: DataFrame, text_col: str = "text", folder: str | Non
         first, second = (keys >> 32) * FIELDS, (keys & 0xFFFFFFFF) * FIELDS
         ones = np.ones(len(keys), np.int64)
         found, value = _summed(np.concatenate([first, first + np.minimum(n, 3), second + 4]), np.concatenate([n, ones, ones]))
-        # Negative keys pass on how many pairs there are, and how many occur 1 to 4 times.
-        found, value = np.concatenate([found, -1 - np.arange(5)]), np.concatenate([value, [len(keys)], _small_counts(n)])
+        # Negative keys pass on how many pairs there are, how many occur 1 to 4 times, and which shard holds them.
+        found, value = np.concatenate([found, -1 - np.arange(5), [-6 - shard]]), np.concatenate([value, [len(keys)], _small_counts(n), [1]])
         return _rows(np.where(found < 0, 0, found // FIELDS * shards // (start + 1)), found, value)
 
     def own_numbers(shard: int, keys: np.ndarray, n: np.ndarray) -> pa.RecordBatch:
@@ -299,11 +303,15 @@ def train_ngram_model(docs: DataFrame, text_col: str = "text", folder: str | Non
         return _rows(np.full(5 + (~mine).sum(), shard), np.concatenate([np.arange(5), keys[~mine]]), np.concatenate([kinds, n[~mine]]))
 
     summed = np.zeros(10, np.int64)  # places 0 to 4 of the words, -1 to -5 of the pairs
+    pair_files = np.zeros(shards, bool)
     counted = _shard(texts.mapInArrow(_emit(pairs), ROWS), shards, own_pairs)
     for r in _shard(counted, shards, own_numbers).collect():
-        summed[r.key] += r.n
+        if r.key < -5:
+            pair_files[-6 - r.key] = True
+        else:
+            summed[r.key] += r.n
     return replace(
-        model, pairs=int(summed[-1]), pair_discounts=discounts(summed[[-2, -3, -4, -5]]), word_discounts=discounts(summed[:4]),
+        model, pair_files=pair_files, pairs=int(summed[-1]), pair_discounts=discounts(summed[[-2, -3, -4, -5]]), word_discounts=discounts(summed[:4]),
         word_kinds=summed[[0, 1, 4]],
     )
 
@@ -312,7 +320,8 @@ def score_texts(docs: DataFrame, model: NgramModel, id_col: str = "doc_id", text
     """One row per row of `docs`: `row_id`, `n_tokens`, `n_known`, `base_score`, `score`, `perplexity`.
 
     A text's tokens are its words and its end, so null and blank texts have one.  `score` is the
-    text's log10 probability; `base_score` that of additively smoothed word counts.
+    text's log10 probability; `base_score` that of additively smoothed word counts.  A missing file
+    of the model is an error.
     """
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -143,6 +143,7 @@ def train_language_model(
     draw = F.xxhash64("text", F.lit(1))
     picked = (
         rows.where(F.shiftrightunsigned(draw, 11) / F.lit(float(1 << 53)) < share[F.col("lang")])
+        .dropDuplicates(["lang", "text"])  # copies draw alike, and would fill the sample
         .orderBy(draw, "lang").limit(2 * sample_rows)
         .select("lang", features("text").alias("f"))
         .collect()
