@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 _SOURCES: dict[str, Callable[[SparkSession], DataFrame]] = {}
+_OWN_FOLDERS: set[str] = set()
 
 
 @contextlib.contextmanager
@@ -57,15 +58,28 @@ def work_dir(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark).rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def saved_in(df: DataFrame, name: str) -> tuple[DataFrame, str]:
+    """`df` written to a new folder below the shared working folder and read back, and that folder."""
+    path = work_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    _OWN_FOLDERS.add(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path), path
+
+
 def saved(df: DataFrame, name: str) -> DataFrame:
     """`df` written to the shared working folder and read back.
 
     This ends its lineage and makes its size known, so that the planner broadcasts it
     only if it is small.
     """
-    path = work_dir(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    return saved_in(df, name)[0]
+
+
+def discard(spark: SparkSession, path: str) -> None:
+    """Delete a folder that `saved_in` made in this run."""
+    _OWN_FOLDERS.remove(path)
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
 
 
 @contextlib.contextmanager
