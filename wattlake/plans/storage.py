@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from wattlake.operators import layout, storage
 from wattlake.schema import NUM_SHARDS, READING_FIELDS, STORE_COLUMNS
