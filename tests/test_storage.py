@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import pytest
 from helpers import duckdb_rows, same_rows, spark_rows
+from pyspark.sql import functions as F
 
 from wattlake.functions.hashing import md5_shard
 from wattlake.operators import layout, storage
 from wattlake.plans import storage as jobs
 from wattlake.schema import STORE_COLUMNS, STORE_SCHEMA
+from wattlake.session import input_splits
 from wattlake.sources.store import append_batch, create_store, read_store
 
 # Made-up store rows: id 1 in two shards with equal content, id 2 in two shards with
@@ -110,3 +112,22 @@ def test_an_empty_store_can_be_split_and_resharded(spark, tmp_out):
 
     spark.createDataFrame([], STORE_SCHEMA).write.parquet(f"{tmp_out}/shard_readings.parquet")
     assert jobs.split_contiguous(spark, tmp_out, f"{tmp_out}/a").count() == jobs.reshard_by_hash(spark, tmp_out, f"{tmp_out}/b").count() == 0
+
+
+def test_input_partitions_shuffle_only_inputs_with_fewer_splits(spark):
+    rows = spark.range(0, 100, 1, 8)
+    for m, shuffled in ((4, False), (20, True)):
+        frame = layout.with_parallelism(rows, m)
+        assert frame.rdd.getNumPartitions() == m
+        assert ("Exchange" in frame._jdf.queryExecution().executedPlan().toString()) == shuffled
+        assert sorted(r.id for r in frame.collect()) == list(range(100))
+
+
+def test_large_tables_are_read_in_the_splits_asked_for(spark, tmp_out):
+    spark.range(0, 3_000_000, 1, 1).select(F.rand(1).alias("x")).write.parquet(f"{tmp_out}/rows")
+    with input_splits(spark, 12):
+        frame = layout.with_parallelism(spark.read.parquet(f"{tmp_out}/rows"), 12)
+        assert frame.rdd.getNumPartitions() == 12
+        assert "Exchange" not in frame._jdf.queryExecution().executedPlan().toString()
+        assert frame.count() == 3_000_000
+    assert spark.conf.get("spark.sql.files.minPartitionNum", None) is None

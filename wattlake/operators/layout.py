@@ -59,8 +59,16 @@ def label_shards(store: DataFrame, shards: int = NUM_SHARDS) -> DataFrame:
 
 
 def with_parallelism(df: DataFrame, input_partitions: int | None) -> DataFrame:
-    """Round-robin the input into M partitions before an analysis; rows unchanged."""
-    return df if not input_partitions else df.repartition(int(input_partitions))
+    """The input in M partitions before an analysis; rows unchanged.
+
+    Splits of the input are read together, so that no row is shuffled.  Only an input in fewer
+    than M splits is dealt out anew; see `input_splits` for reading a table in more of them.
+    """
+    if not input_partitions:
+        return df
+    m = int(input_partitions)
+    # A new frame, since a frame keeps the splits of its first plan.
+    return df.coalesce(m) if df.select("*").rdd.getNumPartitions() >= m else df.repartition(m)
 
 
 def split_contiguous(

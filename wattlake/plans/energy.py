@@ -13,7 +13,7 @@ from wattlake.operators import energy
 from wattlake.operators.layout import with_parallelism as repartition_input
 from wattlake.operators.runs import run_documents
 from wattlake.schema import LOAD, PLUG_KEY, RUN_SCHEMA
-from wattlake.session import read_table, shuffle_partitions, work_dir
+from wattlake.session import input_splits, read_table, shuffle_partitions, work_dir
 from wattlake.sources.documents import write_run_documents
 from wattlake.sources.files import read_csv, write_csv
 
@@ -149,7 +149,7 @@ def _run_analyses(spark: SparkSession, readings: DataFrame, m: int | None, r: in
     written frames, so each analysis runs once.
     """
     load_seen, work_seen = Observation("load"), Observation("work")
-    with shuffle_partitions(spark, r):
+    with shuffle_partitions(spark, r), input_splits(spark, m):
         start = time.perf_counter()
         source = repartition_input(readings, m)
         energy.average_load_per_plug(source).observe(load_seen, F.count(F.lit(1)).alias("n")).write.format(
@@ -172,7 +172,7 @@ def with_parallelism(spark: SparkSession, tables_dir: str, out_dir: str | None =
     out = out_dir or work_dir(spark, "with_parallelism")
     readings = _readings(spark, tables_dir)
     for cfg in _configs(spark, tables_dir):
-        with shuffle_partitions(spark, cfg["R"]):
+        with shuffle_partitions(spark, cfg["R"]), input_splits(spark, cfg["M"]):
             energy.average_load_per_plug(repartition_input(readings, cfg["M"])).write.mode("overwrite").parquet(
                 f"{out}/experiment={cfg['name']}"
             )
