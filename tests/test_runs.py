@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import json
+import pathlib
+
 import pytest
 from helpers import duckdb_rows, same_rows, spark_rows
 from pyspark.sql import functions as F
@@ -108,3 +111,15 @@ def test_ties_are_spread_over_tasks(spark, monkeypatch):
     got = runs.summary_statistics(same).first()
     assert (got.runs, got.mean, got.p90, got.p99) == (5000, 0.25, 0.25, 0.25)
     assert runs.box_statistics_of(same).first().outliers == 0
+
+
+def test_cdf_files_do_not_grow_with_experiments(spark, tmp_out):
+    # Made-up result documents of 60 experiments.
+    docs = [(f"results/a/e{i:02d}_results.json", json.dumps({"config": {"M": 1, "R": 1}, "execution_times": [2.0, 1.0 + i]})) for i in range(60)]
+    spark.createDataFrame(docs, "file_name string, body string").write.parquet(f"{tmp_out}/result_documents.parquet")
+    jobs.run_analysis_report(spark, tmp_out, f"{tmp_out}/report")
+    files = list(pathlib.Path(tmp_out, "report", "cdf").rglob("*.parquet"))
+    assert len(files) <= int(spark.conf.get("spark.sql.shuffle.partitions"))
+    found = spark.read.parquet(f"{tmp_out}/report/cdf").select("experiment", "rank", "execution_time", "cdf")
+    want = jobs.document_cdf(spark, tmp_out).select(*found.columns)
+    assert found.count() == 120 and found.exceptAll(want).count() == 0

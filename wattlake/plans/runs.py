@@ -87,7 +87,11 @@ SUMMARY_HEADER = ["Experiment", "Mean (s)", "Std Dev (s)", "P90 (s)", "P95 (s)",
 
 
 def run_analysis_report(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Report over saved result files: summary CSV, CDF points and box-plot numbers."""
+    """Report over saved result files: summary CSV, CDF points and box-plot numbers.
+
+    The CDF points are sorted by experiment, so that a reader of one skips the others' row
+    groups; a folder for each would make as many files as there are experiments, or more.
+    """
     out = out_dir or work_dir(spark, "analysis_report")
     t = _document_timings(spark, tables_dir).select("experiment", "execution_time")
     stats = runs.summary_statistics(t).select(
@@ -95,7 +99,7 @@ def run_analysis_report(spark: SparkSession, tables_dir: str, out_dir: str | Non
         *[F.col(c).alias(f"{c}_s") for c in ["mean", "std_dev", "p90", "p95", "p99", "min", "max"]],
     ).orderBy("experiment")
     write_csv(stats, f"{out}/summary", SUMMARY_HEADER)
-    runs.empirical_cdf_of(t).write.mode("overwrite").partitionBy("experiment").parquet(f"{out}/cdf")
+    runs.empirical_cdf_of(t).orderBy("experiment", "rank").write.mode("overwrite").parquet(f"{out}/cdf")
     runs.box_statistics_of(t).write.mode("overwrite").parquet(f"{out}/box")
     return stats
 
