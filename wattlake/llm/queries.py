@@ -95,6 +95,7 @@ def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 @F.arrow_udf(T.LongType())
 def _ids_crc32(ids: pa.Array) -> pa.Array:
     """CRC-32 of token ids as little-endian unsigned 32-bit integers."""
+    token_orc.forget_encoders()  # workers are used again, and the files are written by now
     flat, ends = np.asarray(ids.flatten()).astype("<u4"), np.cumsum(np.asarray(ids.value_lengths().fill_null(0)))
     return pa.array([zlib.crc32(part.tobytes()) for part in np.split(flat, ends[:-1])], pa.int64())
 

@@ -134,6 +134,11 @@ def _encoder(path: str) -> PieceEncoder:
     return PieceEncoder(path)
 
 
+def forget_encoders() -> None:
+    """Free the encoders that this Python worker keeps; the next text to encode loads one again."""
+    _encoder.cache_clear()
+
+
 def write_token_files(
     docs: DataFrame, path: str, vocabulary: str, end_id: int = 0, id_col: str = "doc_id", text_col: str = "text"
 ) -> None:
