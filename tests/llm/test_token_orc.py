@@ -50,3 +50,16 @@ def test_single_documents_are_found_by_id(spark, prose, tmp_out):
 def test_empty_table(spark, no_docs, tmp_out):
     write_token_files(no_docs, f"{tmp_out}/none", PATH)
     assert read_token_files(spark, f"{tmp_out}/none").count() == 0
+
+
+def test_frequent_words_are_encoded_once(library):
+    encoder, sent = PieceEncoder(PATH, cached_pieces=12), []
+    encode = encoder._encoded
+    encoder._encoded = lambda texts: sent.extend(texts) or encode(texts)
+    encoder.encode_batch(pa.array(["the river"]))
+    texts = ["the river, river. (river) river!", "the river one two three four five six seven", "the river; eight nine ten eleven", "a river"]
+    for text in texts:
+        sent.clear()
+        assert encoder.encode_batch(pa.array([text]))[0].as_py() == library.encode(text, add_special_tokens=False).ids
+        assert not any(" river" in t and "(" not in t for t in sent)
+    assert b"one" not in encoder.known

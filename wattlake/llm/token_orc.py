@@ -6,7 +6,7 @@ a few documents skip all other stripes.
 
 Texts are encoded by the `tokenizers` library.  A byte-level vocabulary never joins
 characters across a space that follows another character, nor letters with punctuation
-after them, so texts are cut there and each distinct piece is encoded once.
+after them, so texts are cut there and each distinct word is encoded once.
 """
 
 from __future__ import annotations
@@ -15,6 +15,7 @@ import os
 import re
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain, compress
 
 import numpy as np
 import pyarrow as pa
@@ -25,7 +26,6 @@ from pyspark.sql import functions as F
 
 from wattlake.llm.rows import text_key
 from wattlake.llm.word_bpe import ragged, text_slices
-from wattlake.llm.words import distinct_pieces
 from wattlake.session import default_partitions
 
 _CUT = re.compile(r"(?<=\S) ")
@@ -33,10 +33,19 @@ _SPACE = re.compile(r"\s")
 _SPACES = r"[\s\x0b\x1c-\x1f\x85\p{Z}] "
 # Marks that may follow a word; the apostrophe can belong to it.
 _MARKS = "!\"#$%&()*+,-./:;<=>?@[\\]^_`{|}~"
+# How byte-level vocabularies write a space.
+_SPACE_BYTE = "\u0120"
+# Stands before marks that have no space before them; no text holds this byte.
+_BARE = b"\xff"
+
+
+def _listed(strings: pa.Array) -> list[bytes]:
+    """The values as a list, several times faster than `to_pylist`."""
+    return strings.to_numpy(zero_copy_only=False).tolist()
 
 
 class PieceEncoder:
-    """Encodes texts with a byte-level vocabulary file and keeps the ids of pieces met before."""
+    """Encodes texts with a byte-level vocabulary file and keeps the ids of words met before."""
 
     def __init__(self, path: str, cached_pieces: int = 800_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task per core
@@ -45,55 +54,84 @@ class PieceEncoder:
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self.line_break = self._encoded(["\n"])[0][0]
+        vocabulary = self.tokenizer.get_vocab()
+        self.spaced = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.spaced[[i for token, i in vocabulary.items() if token.startswith(_SPACE_BYTE)]] = True
         self.cached_pieces = cached_pieces
         self._forget()
 
     def _forget(self) -> None:
         self.known: dict[bytes, int] = {}
         self.starts, self.lengths, self.ids = np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.int32)
+        self.met = np.zeros(0, np.int32)
+
+    def _forget_rare(self) -> None:
+        """Keep only words that were met in several batches, or none if those are many too."""
+        kept = np.flatnonzero(self.met > 1)
+        if 2 * len(kept) > self.cached_pieces:
+            return self._forget()
+        often = (self.met > 1).tolist()
+        self.known = {w: i for i, w in enumerate(compress(self.known, often))}
+        self.ids = self.ids[ragged(self.starts[kept], self.lengths[kept])]
+        self.lengths, self.met = self.lengths[kept], np.zeros(len(kept), np.int32)
+        self.starts = np.cumsum(self.lengths) - self.lengths
 
     def _encoded(self, texts: list[str]) -> list[list[int]]:
         return [e.ids for e in self.tokenizer.encode_batch(texts, add_special_tokens=False)]
 
-    def _encoded_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    def _encoded_words(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """Ids of words without white space, each with a space before it, and how many each has.
 
-        They are encoded a hundred at a time, one per line: a line break between a mark or
-        letter and a space is always a token of its own.
+        They are encoded a hundred at a time.  The space before a word belongs to its first
+        token, and no other token of the word starts with one.
         """
-        lines = ["\n".join(" " + w for w in words[at : at + 100]) + "\n" for at in range(0, len(words), 100)]
-        ids = np.fromiter((i for found in self._encoded(lines) for i in found), np.int32)
-        breaks = ids == self.line_break
-        return ids[~breaks], np.diff(np.flatnonzero(breaks), prepend=-1) - 1
-
-    def _learn(self, pieces: list[bytes]) -> None:
-        """Encode pieces not seen before: words and the marks after them apart, odd pieces as they are."""
-        texts = [p.decode() for p in pieces]
-        words = [t.rstrip(_MARKS) for t in texts]
-        words = [w if w.isalpha() else t for w, t in zip(words, texts)]
-        marks = [t[len(w) :] for w, t in zip(words, texts)]
-        odd = list({w for w in words if not w or _SPACE.search(w)})
-        plain, tails = list(set(words).difference(odd)), list(set(marks))
+        lines = [(b" " + b" ".join(words[at : at + 100])).decode() for at in range(0, len(words), 100)]
+        ids = np.fromiter(chain.from_iterable(self._encoded(lines)), np.int32)
+        return ids, np.diff(np.flatnonzero(self.spaced[ids]), append=len(ids))
+
+    def _learn(self, words: list[bytes]) -> None:
+        """Encode distinct words not seen before; marks and those with white space by themselves."""
+        odd = {w for w in words if not w.isalpha() and (not w or w.startswith(_BARE) or _SPACE.search(w.decode()))}
+        plain, apart = [w for w in words if w not in odd], list(odd)
         ids, lengths = self._encoded_words(plain)
-        others = self._encoded([" " + w for w in odd] + tails)
-        ids = np.concatenate([ids, np.array([i for found in others for i in found], np.int32)])
+        others = self._encoded([w[1:].decode() if w.startswith(_BARE) else " " + w.decode() for w in apart])
         lengths = np.concatenate([lengths, np.fromiter(map(len, others), np.int64, len(others))])
-        starts = np.cumsum(lengths) - lengths
-        word = {w: i for i, w in enumerate(plain + odd)}
-        mark = {m: i + len(word) for i, m in enumerate(tails)}
-        parts = np.array([[word[w], mark[m]] for w, m in zip(words, marks)])
-        found = lengths[parts].sum(axis=1)
-        self.known.update(zip(pieces, range(len(self.known), len(self.known) + len(pieces))))
-        self.starts = np.concatenate([self.starts, len(self.ids) + np.cumsum(found) - found])
-        self.lengths = np.concatenate([self.lengths, found])
-        self.ids = np.concatenate([self.ids, ids[ragged(starts[parts.ravel()], lengths[parts.ravel()])]])
+        self.known.update(zip(plain + apart, range(len(self.known), len(self.known) + len(words))))
+        self.starts = np.concatenate([self.starts, len(self.ids) + np.cumsum(lengths) - lengths])
+        self.lengths = np.concatenate([self.lengths, lengths])
+        self.ids = np.concatenate([self.ids, ids, np.fromiter(chain.from_iterable(others), np.int32)])
+        self.met = np.concatenate([self.met, np.zeros(len(words), np.int32)])
+
+    def _places(self, words: pa.Array) -> np.ndarray:
+        """Where the ids of each word are kept; new words are encoded first."""
+        coded = words.dictionary_encode()
+        distinct = _listed(coded.dictionary)
+        new = [w for w in distinct if w not in self.known]
+        if new:
+            self._learn(new)
+        at = np.fromiter(map(self.known.__getitem__, distinct), np.int64, len(distinct))
+        self.met[at] += 1
+        return at[np.asarray(coded.indices)]
+
+    def _encoded_pieces(self, pieces: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of pieces, each with a space before it, and how many each has: words and the marks after them apart."""
+        words = pc.ascii_rtrim(pieces, _MARKS)
+        words = pc.if_else(pc.utf8_is_alpha(words), words, pieces)
+        tails = np.asarray(pc.subtract(pc.binary_length(pieces), pc.binary_length(words)))
+        marked = np.flatnonzero(tails)
+        marks = [_BARE + p[-n:] for p, n in zip(_listed(pieces.take(pa.array(marked)).cast(pa.binary())), tails[marked].tolist())]
+        at = self._places(words.cast(pa.binary()))
+        after = self._places(pa.array(marks, pa.binary()))
+        # The marks of a piece come right after its word.
+        parts = np.insert(at, marked + 1, after)
+        lengths = self.lengths[at]
+        lengths[marked] += self.lengths[after]
+        return self.ids[ragged(self.starts[parts], self.lengths[parts])], lengths
 
     def encode_pieces(self, pieces: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-        """Ids of distinct pieces, each with a space before it, and how many each has; earlier pieces are forgotten."""
+        """Ids of distinct pieces, each with a space before it, and how many each has; earlier words are forgotten."""
         self._forget()
-        self._learn(pieces)
-        return self.ids[ragged(self.starts, self.lengths)], self.lengths
+        return self._encoded_pieces(pa.array(pieces, pa.binary()).cast(pa.string()))
 
     def encode_batch(self, texts: pa.Array, end: tuple[int, ...] = ()) -> pa.ListArray:
         """Ids of each whole text, followed by those of `end`; null and empty texts have no others."""
@@ -106,20 +144,18 @@ class PieceEncoder:
             for i in spaced:
                 found[i] = _CUT.split(texts[i].as_py())
             lists = pa.array(found, pa.list_(pa.string()))
-        pieces, places, lengths = distinct_pieces(lists)
+        coded, lengths = lists.flatten().dictionary_encode(), np.asarray(lists.value_lengths()).astype(np.int64)
+        places = np.asarray(coded.indices)
         if len(self.known) > self.cached_pieces:
-            self._forget()
-        new = [p for p in pieces if p not in self.known]
-        if new:
-            self._learn(new)
-        at = np.fromiter(map(self.known.__getitem__, pieces), np.int64, len(pieces))[places]
+            self._forget_rare()
+        ids, counts = self._encoded_pieces(coded.dictionary)
+        starts, counts = (np.cumsum(counts) - counts)[places], counts[places]
         # The first piece of a text has no space before it.
         heads = np.cumsum(lengths) - lengths
-        first = self._encoded([pieces[i].decode() for i in places[heads]])
+        first = self._encoded(coded.dictionary.take(pa.array(places[heads])).to_pylist())
         head_lengths = np.fromiter(map(len, first), np.int64, len(first))
-        table = np.concatenate([self.ids, np.array([i for ids in first for i in ids] + list(end), np.int32)])
-        starts, counts = self.starts[at], self.lengths[at]
-        starts[heads], counts[heads] = len(self.ids) + np.cumsum(head_lengths) - head_lengths, head_lengths
+        table = np.concatenate([ids, np.fromiter(chain.from_iterable(first), np.int32), np.array(end, np.int32)])
+        starts[heads], counts[heads] = len(ids) + np.cumsum(head_lengths) - head_lengths, head_lengths
         if end:
             after = np.cumsum(lengths)
             starts, counts = np.insert(starts, after, len(table) - len(end)), np.insert(counts, after, len(end))
